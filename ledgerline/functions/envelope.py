@@ -119,24 +119,23 @@ def key_part(meta: Column, content: Column, name: str, data_type: str) -> Column
     )
 
 
-def _field_case_insensitive(content: Column, name: str) -> Column:
-    """The value of the first content member whose name equals ``name`` ignoring case."""
-    members = F.try_variant_get(content, "$", "map<string,variant>")
-    wanted = name.upper()
-    matching = F.map_filter(members, lambda k, _v: F.upper(k) == F.lit(wanted))
-    return F.try_element_at(F.map_values(matching), F.lit(1))
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def field_variant(content: Column, name: str) -> Column:
-    """The raw value of a top-level content field: exact spelling first, then any case.
+def field_variant(content_column: str, name: str) -> Column:
+    """The raw value of a top-level field of the named content column: exact spelling first, then any case.
 
-    JSON ``null`` stays a variant null here; the case-insensitive lookup only
-    runs for rows that lack the exact spelling.
+    JSON ``null`` stays a variant null here.  The case-insensitive lookup only
+    runs for rows that lack the exact spelling; it is one SQL higher-order
+    expression so that wide specs stay cheap to plan.
     """
-    return F.coalesce(
-        F.variant_get(content, json_path(name), "variant"),
-        _field_case_insensitive(content, name),
+    exact = F.variant_get(F.col(content_column), json_path(name), "variant")
+    any_case = F.expr(
+        f"try_element_at(map_values(map_filter(try_variant_get(`{content_column}`, '$', 'map<string,variant>'), "
+        f"(k, v) -> upper(k) = {_sql_string(name.upper())})), 1)"
     )
+    return F.coalesce(exact, any_case)
 
 
 def is_placeholder_value(value: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,14 +75,41 @@ def placeholder_fields(landing: DataFrame) -> DataFrame:
     )
 
 
-def flagged_columns(landing: DataFrame, payload_columns) -> frozenset[str]:
-    """Upper-cased names of payload columns that hold the placeholder anywhere in the batch.
+@dataclass(frozen=True)
+class BatchProfile:
+    rows: int
+    high_key: int | None
+    last_arrival: datetime | None
+    flagged: frozenset[str]
+
 
-    Only per-field rows reach the driver.
+def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
+    """Row count, largest landing key, latest arrival and flagged payload columns in one pass.
+
+    A column is flagged when it holds the not-sent placeholder anywhere in the
+    batch.  Only rows whose text contains the placeholder are parsed.
     """
-    names = {name.upper() for name, _ in payload_columns}
-    found = {r["column_name"].upper() for r in placeholder_fields(landing).select("column_name").collect()}
-    return frozenset(names & found)
+    has_placeholder = F.col("record_content").contains(E.PLACEHOLDER)
+    df = landing.withColumn(
+        "_ph_content", F.when(has_placeholder & ~E.is_tombstone(F.col("record_content")), F.parse_json("record_content"))
+    )
+    flags = [
+        F.max(E.is_placeholder_value(E.field_variant("_ph_content", name))).alias(f"_f{i}")
+        for i, (name, _) in enumerate(payload_columns)
+    ]
+    row = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("landing_key").alias("_hi"),
+        F.max("dw_created_date").alias("_last"),
+        *flags,
+    ).first()
+    flagged = frozenset(name.upper() for i, (name, _) in enumerate(payload_columns) if row[f"_f{i}"])
+    return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged)
+
+
+def flagged_columns(landing: DataFrame, payload_columns) -> frozenset[str]:
+    """Upper-cased names of payload columns that hold the placeholder anywhere in the batch."""
+    return batch_profile(landing, payload_columns).flagged
 
 
 def decoded_changes(landing: DataFrame, spec) -> DataFrame:

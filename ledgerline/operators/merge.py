@@ -97,6 +97,7 @@ def compact_batch(changes: DataFrame, plan: MergePlan) -> DataFrame:
             F.struct(op.alias("op"), *[F.col(c) for c in plain]) if plain else F.struct(op.alias("op")),
             upsert_order,
         ).alias("_u"),
+        F.count(F.lit(1)).alias("_rows"),
     ]
     for name, typ in plan.spec.payload_columns:
         if plan.is_flagged(name):
@@ -122,6 +123,7 @@ class JoinedMerge:
     """
 
     frame: DataFrame
+    layout: list[str]
     target_cols: list[str]
     target_types: dict
     target_upper: dict
@@ -137,6 +139,7 @@ def join_to_target(compacted: DataFrame, target: DataFrame, plan: MergePlan) ->
     for name, typ in AUDIT_COLUMNS:
         if name not in target.columns:
             target = target.withColumn(name, F.lit(None).cast(typ))
+    layout = list(target.columns)
     new_cols = [(n, t) for n, t in spec.target_columns if n.upper() not in target_upper]
     target_types = dict((f.name, f.dataType) for f in target.schema.fields)
 
@@ -179,7 +182,7 @@ def join_to_target(compacted: DataFrame, target: DataFrame, plan: MergePlan) ->
         candidate.alias("_delete_candidate"),
         row_guard.alias("_row_guard"),
     ).withColumn("_deleted", F.col("_delete_candidate") & guard_ok)
-    return JoinedMerge(frame, target_cols, target_types, target_upper, new_cols)
+    return JoinedMerge(frame, layout, target_cols, target_types, target_upper, new_cols)
 
 
 def merge_compacted(
@@ -187,9 +190,9 @@ def merge_compacted(
 ) -> DataFrame:
     """Applies a compacted batch to the target; returns the new target plus action flags.
 
-    Output columns: the target's columns in order, then spec columns the target
-    lacks (by name), then the audit columns, then ``_inserted``, ``_updated``,
-    ``_deleted``.
+    Output columns: the target's columns in their order (audit columns added if
+    missing), then spec columns the target lacks (by name), then ``_inserted``,
+    ``_updated`` and ``_deleted``.
     """
     jm = join_to_target(compacted, target, plan)
     keys = plan.keys
@@ -199,10 +202,29 @@ def merge_compacted(
     updated, inserted, deleted = F.col("_updated"), F.col("_inserted"), F.col("_deleted")
     u_op = F.col("_b._u.op")
 
+    audit = {
+        "dw_created_date": F.when(inserted, as_of_lit).otherwise(F.col("_t.dw_created_date")),
+        "dw_updated_date": F.when(updated, as_of_lit)
+        .when(inserted, F.when(u_op == F.lit("u"), as_of_lit))
+        .otherwise(F.col("_t.dw_updated_date")),
+        "dw_deleted_date": F.when(deleted, F.col("_b._n.rcd"))
+        .when(updated | inserted, F.lit(None).cast("timestamp_ntz"))
+        .otherwise(F.col("_t.dw_deleted_date")),
+        "is_deleted": F.when(deleted, F.lit(True))
+        .when(updated | inserted, F.lit(False))
+        .otherwise(F.col("_t.is_deleted")),
+        "record_change_flag": F.when(deleted, F.lit(DELETE_OP))
+        .when(updated | inserted, u_op)
+        .otherwise(F.col("_t.record_change_flag")),
+    }
+
     out = []
     spec_upper = {n.upper(): (n, typ) for n, typ in spec.target_columns}
     key_upper = {k.upper() for k in keys}
-    for col in jm.target_cols:
+    for col in jm.layout:
+        if col in audit:
+            out.append(audit[col].alias(col))
+            continue
         tcol = F.col(f"_t.{col}")
         dtype = jm.target_types[col]
         if col.upper() in key_upper:
@@ -222,29 +244,7 @@ def merge_compacted(
         else:
             value = F.when(updated | inserted, merged_value(plan, name))
         out.append(value.cast(typ).alias(name))
-
-    out += [
-        F.when(inserted, as_of_lit).otherwise(F.col("_t.dw_created_date")).alias("dw_created_date"),
-        F.when(updated, as_of_lit)
-        .when(inserted, F.when(u_op == F.lit("u"), as_of_lit))
-        .otherwise(F.col("_t.dw_updated_date"))
-        .alias("dw_updated_date"),
-        F.when(deleted, F.col("_b._n.rcd"))
-        .when(updated | inserted, F.lit(None).cast("timestamp_ntz"))
-        .otherwise(F.col("_t.dw_deleted_date"))
-        .alias("dw_deleted_date"),
-        F.when(deleted, F.lit(True))
-        .when(updated | inserted, F.lit(False))
-        .otherwise(F.col("_t.is_deleted"))
-        .alias("is_deleted"),
-        F.when(deleted, F.lit(DELETE_OP))
-        .when(updated | inserted, u_op)
-        .otherwise(F.col("_t.record_change_flag"))
-        .alias("record_change_flag"),
-        inserted.alias("_inserted"),
-        updated.alias("_updated"),
-        deleted.alias("_deleted"),
-    ]
+    out += [inserted.alias("_inserted"), updated.alias("_updated"), deleted.alias("_deleted")]
     # Keys seen only in the batch without an upsert produce no row.
     return jm.frame.where(present | inserted).select(*out)
 

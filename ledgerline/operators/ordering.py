@@ -82,3 +82,26 @@ def prior_max_within(
         .withColumn(name, F.greatest("_local_max", "_carry"))
         .drop("_local_max", "_carry", GROUP_KEY, PART)
     )
+
+
+def prior_value_within(
+    df: DataFrame, keys: list[str], order: list[Column], value: str, name: str
+) -> DataFrame:
+    """Adds ``name``: ``value`` of the key's immediately preceding row in ``order`` (NULL for the first)."""
+    seg = range_segments(df, keys, order)
+    local_w = Window.partitionBy(GROUP_KEY, PART).orderBy(*order)
+    local = seg.withColumn("_local_prev", F.lag(value).over(local_w)).withColumn(
+        "_local_rn", F.row_number().over(local_w)
+    )
+    before = Window.partitionBy(GROUP_KEY).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    last_of_segment = (
+        local.groupBy(GROUP_KEY, PART)
+        .agg(F.max_by(value, "_local_rn").alias("_seg_last"))
+        .withColumn("_carry", F.last("_seg_last").over(before))
+        .drop("_seg_last")
+    )
+    return (
+        local.join(last_of_segment, [GROUP_KEY, PART], "inner")
+        .withColumn(name, F.when(F.col("_local_rn") == 1, F.col("_carry")).otherwise(F.col("_local_prev")))
+        .drop("_local_prev", "_local_rn", "_carry", GROUP_KEY, PART)
+    )

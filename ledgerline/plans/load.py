@@ -24,7 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changes import decoded_changes, flagged_columns
+from ledgerline.operators.changes import batch_profile, decoded_changes, flagged_columns
 from ledgerline.operators.merge import MergePlan, merge, merge_count_columns, target_rows
 from ledgerline.plans.sync import create_empty_target, schema_sync
 from ledgerline.sources.zone import (
@@ -82,9 +82,9 @@ def merge_plan(landing_batch: DataFrame, spec: TableSpec) -> MergePlan:
 
 
 def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, target: DataFrame,
-                  spec: TableSpec, as_of: datetime) -> DataFrame:
+                  spec: TableSpec, as_of: datetime, flagged: frozenset[str] | None = None) -> DataFrame:
     """The merged target (with action flags) for one batch of landing rows."""
-    plan = merge_plan(landing_batch, spec)
+    plan = MergePlan(spec, flagged) if flagged is not None else merge_plan(landing_batch, spec)
     return merge(decoded_changes(landing_batch, spec), target, plan, as_of)
 
 
@@ -134,25 +134,29 @@ def incremental_load(
     try:
         if not zone.has_landing(table):
             raise FileNotFoundError(f"landing table for {table!r} not found")
-        pending_rows = zone.landing(table).where(F.col("landing_key") > F.lit(checkpoint))
-        stats = pending_rows.agg(F.count(F.lit(1)).alias("n"), F.max("landing_key").alias("hi")).first()
-        if stats["n"] == 0:
-            return idle_run(zone, table, as_of, schema, checkpoint, started)
-
         spec = zone.spec(table)
         if spec is None:
+            # First sight of the table: discover it, then load its whole log onto a new target.
             sync = schema_sync(zone, table, as_of, mode="TEST", schema=schema)
             spec = sync.spec if sync.status == SUCCESS else None
             if spec is None:
                 return LoadResult(table, SKIPPED, last_landing_key=checkpoint, error=sync.error)
+            if override <= -1:
+                checkpoint = 0
+
+        pending_rows = zone.landing(table).where(F.col("landing_key") > F.lit(checkpoint))
+        profile = batch_profile(pending_rows, spec.payload_columns)
+        if profile.rows == 0:
+            return idle_run(zone, table, as_of, schema, checkpoint, started)
 
-        high = int(stats["hi"])
+        # The slice is bounded by the largest key seen, so rows landing meanwhile wait for the next run.
+        high = int(profile.high_key)
         batch = pending_rows.where(F.col("landing_key") <= F.lit(high))
         run_id = new_run_id()
         version = zone.target_version(table, schema)
         if not path_exists(zone.spark, version.path):
             version = create_empty_target(zone, spec, run_id)
-        merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of)
+        merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged)
         new_version, counts = write_version(zone, table, merged, run_id)
         if before_publish is not None:
             before_publish(new_version)

@@ -129,9 +129,7 @@ def schema_sync(
         have = {n.upper() for n, _ in current_cols}
         extra = [(n, t) for n, t in sorted(new_spec.target_columns) if n.upper() not in have]
         if extra:
-            payload = [c for c in current_cols if c[0] not in dict(AUDIT_COLUMNS)]
-            audit = [c for c in current_cols if c[0] in dict(AUDIT_COLUMNS)]
-            publish = TargetVersion(version.path, tuple(payload + extra + audit))
+            publish = TargetVersion(version.path, tuple(current_cols) + tuple(extra))
             added = len(extra)
     else:
         publish = create_empty_target(zone, new_spec, run_id)
@@ -165,3 +163,42 @@ def spec_columns_frame(spark, result: SyncResult):
 def sync_status_frame(spark, results: list[SyncResult]):
     rows = [(r.table_name, r.status, r.new_columns if r.status == SUCCESS else 0) for r in results]
     return spark.createDataFrame(rows, "table_name string, status string, new_columns bigint")
+
+
+def evolve_target(
+    zone: LandingZone, table: str, new_columns, as_of: datetime, schema: str = DEFAULT_SCHEMA
+) -> int:
+    """Publishes the current target widened by ``new_columns`` (appended by name); returns how many were added.
+
+    Existing columns keep name, type and order, existing rows read NULL in the
+    new ones, and columns already present (ignoring case) are not added again.
+    """
+    started = time.time()
+    version = zone.target_version(table, schema)
+    current_cols = version.columns or columns_of(version.read(zone.spark))
+    have = {n.upper() for n, _ in current_cols}
+    extra = []
+    for name, typ in sorted(new_columns):
+        if name.upper() not in have:
+            extra.append((name, typ))
+            have.add(name.upper())
+    if not extra:
+        return 0
+    publish = TargetVersion(version.path, tuple(current_cols) + tuple(extra))
+    run_id = new_run_id()
+    zone.append_run_record(
+        as_of,
+        INFO,
+        SUCCESS,
+        {
+            "table_name": table,
+            "operation": SYNC_OPERATION,
+            "new_columns": len(extra),
+            "duration_seconds": round(time.time() - started, 3),
+            "run_id": run_id,
+            "target": schema,
+            "target_path": publish.path,
+            "target_columns": json.dumps([list(c) for c in publish.columns]),
+        },
+    )
+    return len(extra)

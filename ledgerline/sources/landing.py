@@ -62,11 +62,14 @@ def with_envelope(landing: DataFrame) -> DataFrame:
     )
 
 
-def decode(landing: DataFrame, key_columns=(), keep_tombstones: bool = False) -> DataFrame:
+def decode(
+    landing: DataFrame, key_columns=(), keep_tombstones: bool = False, combine_null_keys: bool = True
+) -> DataFrame:
     """Decoded changes: operation, source time, log position, record time and key parts.
 
-    Tombstones are dropped unless asked for.  A composite key with any NULL part
-    becomes all NULL, so every unresolvable key falls into one NULL key.
+    Tombstones are dropped unless asked for.  Each key part is looked up on its
+    own; with ``combine_null_keys`` a composite key with any NULL part becomes
+    all NULL, so every unresolvable key falls into one NULL key.
     """
     df = with_envelope(landing)
     if not keep_tombstones:
@@ -83,7 +86,7 @@ def decode(landing: DataFrame, key_columns=(), keep_tombstones: bool = False) ->
     if key_columns:
         parts = {name: E.key_part(meta, content, name, typ) for name, typ in key_columns}
         df = df.withColumns(parts)
-        if len(key_columns) > 1:
+        if combine_null_keys and len(key_columns) > 1:
             complete = F.lit(True)
             for name, _ in key_columns:
                 complete = complete & F.col(name).isNotNull()
@@ -97,9 +100,8 @@ def typed_payload(decoded: DataFrame, columns, keep_placeholder_text: bool = Tru
     Missing fields and JSON null give NULL, unknown fields are ignored, names
     match ignoring case, and a value that cannot be cast fails the job.
     """
-    content = F.col("_content")
     exprs = {
-        name: E.typed_value(E.field_variant(content, name), typ, keep_placeholder_text)
+        name: E.typed_value(E.field_variant("_content", name), typ, keep_placeholder_text)
         for name, typ in columns
     }
     return decoded.withColumns(exprs)

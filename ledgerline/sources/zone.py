@@ -59,10 +59,10 @@ def new_run_id() -> int:
 def shared_work_dir(spark: SparkSession, name: str | None = None) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
-    The location comes from ``spark.checkpoint.dir``; callers running without
-    one (tests, local runs) must set it first.
+    The location comes from the session's ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder); runs without either must set one first.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return f"{base.rstrip('/')}/{name or 'ledgerline'}-{uuid.uuid4().hex[:12]}"
