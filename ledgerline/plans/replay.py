@@ -33,10 +33,14 @@ def replay_by_day(
     spec: TableSpec | None = None,
     schema: str = DEFAULT_SCHEMA,
     start: TargetVersion | None = None,
+    after_key: int = 0,
 ) -> TargetVersion:
-    """Merges each arrival day's rows onto the previous day's result, stamped at the day's closing midnight."""
+    """Merges each arrival day's rows onto the previous day's result, stamped at the day's closing midnight.
+
+    Only rows with a landing key above ``after_key`` are replayed.
+    """
     spec = spec or zone.spec(table)
-    landing = zone.landing(table)
+    landing = zone.landing(table).where(F.col("landing_key") > F.lit(after_key))
     version = start or zone.target_version(table, schema)
     for d in arrival_days(landing):
         lo, hi = day_start(d), day_start(d + timedelta(days=1))
