@@ -123,9 +123,15 @@ def incremental_load(
     schema: str = DEFAULT_SCHEMA,
     override: int = -1,
     before_publish: Callable[[TargetVersion], None] | None = None,
+    bootstrap_mode: str = "FULL",
 ) -> LoadResult:
     """Loads the changes past the table's checkpoint (or past ``override`` when above -1).
 
+    A table without a spec is bootstrapped: synced in ``bootstrap_mode`` and
+    then loaded from key 0 onto a new target.  The default discovers types
+    over the whole log, i.e. over every row the bootstrap loads, so that no
+    historical value overflows a type inferred from a recent sample.
+
     ``before_publish`` runs after the new version is written and before the
     success record is appended; it lets callers observe or interrupt that gap.
     """
@@ -137,7 +143,7 @@ def incremental_load(
         spec = zone.spec(table)
         if spec is None:
             # First sight of the table: discover it, then load its whole log onto a new target.
-            sync = schema_sync(zone, table, as_of, mode="TEST", schema=schema)
+            sync = schema_sync(zone, table, as_of, mode=bootstrap_mode, schema=schema)
             spec = sync.spec if sync.status == SUCCESS else None
             if spec is None:
                 return LoadResult(table, SKIPPED, last_landing_key=checkpoint, error=sync.error)
