@@ -57,17 +57,17 @@ def epoch_millis_of_ntz(ts: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", epoch_ntz(), ts)
 
 
+JSON_WHITESPACE = " \t\r\n"
+
+
 def is_tombstone(content_text: Column) -> Column:
     """True for a tombstone: NULL content, trimmed text under two characters, or JSON ``null``.
 
+    Trimming removes JSON white space (space, tab, carriage return, newline).
     ``{}`` is not a tombstone.  A tombstone is not a delete; it carries no change.
     """
-    trimmed = F.trim(content_text)
-    return (
-        content_text.isNull()
-        | (F.length(trimmed) < 2)
-        | (F.lower(trimmed) == F.lit("null"))
-    )
+    trimmed = F.btrim(content_text, F.lit(JSON_WHITESPACE))
+    return content_text.isNull() | (F.length(trimmed) < 2) | (trimmed == F.lit("null"))
 
 
 def parse_envelope_text(text: Column) -> Column:

@@ -5,8 +5,10 @@
 WITH raw AS (
     SELECT member_landing_key AS landing_key, record_metadata AS m, record_content AS c
     FROM member_landing
-    WHERE NOT (record_content IS NULL OR length(trim(record_content)) < 2
-               OR lower(trim(record_content)) = 'null')
+    WHERE NOT (record_content IS NULL OR length(trim(record_content, ' 	
+')) < 2
+               OR trim(record_content, ' 	
+') = 'null')
 ),
 dec AS (
     SELECT

@@ -13,7 +13,9 @@ from ledgerline.operators.merge import (
     MergePlan,
     compact_batch,
     join_to_target,
+    key_columns_after_merge,
     merge_compacted,
+    merged_value,
 )
 from ledgerline.plans.load import merge_plan
 from ledgerline.plans.replay import state_as_of
@@ -77,7 +79,7 @@ def merge_counts(spark: SparkSession, data_dir: str, table: str = "member", as_o
         F.count_if(F.col("_inserted")).alias("insert_count"),
         F.count_if(F.col("_updated")).alias("update_count"),
         F.count_if(F.col("_deleted")).alias("delete_count"),
-        F.coalesce(F.sum("_b._rows"), F.lit(0)).cast("bigint").alias("batch_rows"),
+        F.coalesce(F.sum("_b_rows"), F.lit(0)).cast("bigint").alias("batch_rows"),
     ).select(
         "insert_count",
         "update_count",
@@ -88,11 +90,7 @@ def merge_counts(spark: SparkSession, data_dir: str, table: str = "member", as_o
 
 
 def _key_select(jm, keys):
-    out = []
-    for k in keys:
-        tk = jm.target_upper.get(k.upper(), k)
-        out.append(F.when(F.col("_present_flag"), F.col(f"_t.{tk}")).otherwise(F.col(f"_b.{k}")).alias(k))
-    return out
+    return key_columns_after_merge(jm, keys)
 
 
 def cdc_delete_guard(spark: SparkSession, data_dir: str, table: str = "agreement", as_of: datetime = AS_OF) -> DataFrame:
@@ -102,7 +100,7 @@ def cdc_delete_guard(spark: SparkSession, data_dir: str, table: str = "agreement
     return jm.frame.where(F.col("_delete_candidate")).select(
         *_key_select(jm, plan.keys),
         F.col("_row_guard").alias("row_chgts"),
-        F.col("_b._n.rcd").alias("delete_time"),
+        F.col("_b_n.rcd").alias("delete_time"),
         F.col("_deleted").alias("applied"),
     )
 
@@ -141,8 +139,8 @@ def unavailable_keep_target(spark: SparkSession, data_dir: str, table: str = "me
     pairs = F.array(*[
         F.struct(
             F.lit(n).alias("column_name"),
-            F.col(f"_b._r_{n}").isNull().alias("missing"),
-            F.col(f"_t.{jm.target_upper[n.upper()]}").cast("string").alias("kept_value"),
+            merged_value(plan, n).isNull().alias("missing"),
+            F.col(f"`{jm.target_upper[n.upper()]}`").cast("string").alias("kept_value"),
         )
         for n, _ in flagged
     ])

@@ -81,6 +81,7 @@ class BatchProfile:
     high_key: int | None
     last_arrival: datetime | None
     flagged: frozenset[str]
+    text_bytes: int = 0  # bytes of envelope text: an upper bound for the compacted batch's payload
 
 
 def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
@@ -101,10 +102,11 @@ def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
         F.count(F.lit(1)).alias("_n"),
         F.max("landing_key").alias("_hi"),
         F.max("dw_created_date").alias("_last"),
+        F.sum(F.coalesce(F.octet_length("record_content"), F.lit(0)) + F.octet_length("record_metadata")).alias("_bytes"),
         *flags,
     ).first()
     flagged = frozenset(name.upper() for i, (name, _) in enumerate(payload_columns) if row[f"_f{i}"])
-    return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged)
+    return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged, int(row["_bytes"] or 0))
 
 
 def flagged_columns(landing: DataFrame, payload_columns) -> frozenset[str]:

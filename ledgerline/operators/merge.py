@@ -106,20 +106,36 @@ def compact_batch(changes: DataFrame, plan: MergePlan) -> DataFrame:
     return changes.groupBy(*plan.keys).agg(*aggs)
 
 
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def batch_key(i: int) -> Column:
+    return F.col(f"_bk_{i}")
+
+
 def merged_value(plan: MergePlan, name: str) -> Column:
     """The batch's value for a payload column: U's value, or the repaired one if flagged."""
     if plan.is_flagged(name):
-        return F.col(f"_b._r_{name}")
-    return F.col(f"_b._u.{name}")
+        return _quoted(f"_b_r_{name}")
+    return F.col("_b_u").getField(name)
+
+
+def _batch_side(compacted: DataFrame, plan: MergePlan) -> DataFrame:
+    """The compacted batch with names that cannot clash with target columns."""
+    renamed = [F.col(k).alias(f"_bk_{i}") for i, k in enumerate(plan.keys)]
+    others = [_quoted(c).alias(f"_b{c}") for c in compacted.columns if c not in plan.keys]
+    return compacted.select(*renamed, *others)
 
 
 @dataclass
 class JoinedMerge:
     """The batch/target join with the per-key decisions as columns.
 
-    Columns of the target are under alias ``_t``, of the compacted batch under
-    ``_b``; decisions are ``_present``, ``_updated``, ``_inserted``,
-    ``_deleted``, ``_delete_candidate`` and ``_row_guard``.
+    Target columns keep their names; batch columns are ``_bk_<i>`` (key
+    parts), ``_b_n``, ``_b_u``, ``_b_rows`` and ``_b_r_<column>``.  Decisions
+    are ``_present_flag``, ``_updated``, ``_inserted``, ``_deleted``,
+    ``_delete_candidate`` and ``_row_guard``.
     """
 
     frame: DataFrame
@@ -130,7 +146,18 @@ class JoinedMerge:
     new_cols: list[tuple[str, str]]
 
 
-def join_to_target(compacted: DataFrame, target: DataFrame, plan: MergePlan) -> JoinedMerge:
+def join_to_target(
+    compacted: DataFrame, target: DataFrame, plan: MergePlan, broadcast_batch: bool = False
+) -> JoinedMerge:
+    """Joins the compacted batch to the target by key and decides each key's action.
+
+    With ``broadcast_batch`` (only for a batch of proven small size) the
+    compacted batch is broadcast to the target scan, so the target is never
+    shuffled: target rows take a broadcast left join, and batch keys missing
+    from the target are found with a key-only semi join and appended.  Without
+    it, one full outer sort-merge join shuffles both sides by key.  Both give
+    the same rows.
+    """
     spec = plan.spec
     keys = plan.keys
     audit_names = [n for n, _ in AUDIT_COLUMNS]
@@ -142,24 +169,34 @@ def join_to_target(compacted: DataFrame, target: DataFrame, plan: MergePlan) ->
     layout = list(target.columns)
     new_cols = [(n, t) for n, t in spec.target_columns if n.upper() not in target_upper]
     target_types = dict((f.name, f.dataType) for f in target.schema.fields)
+    target_keys = [target_upper.get(k.upper(), k) for k in keys]
 
-    t = target.withColumn("_present", F.lit(True)).alias("_t")
-    b = compacted.alias("_b")
+    t = target.withColumn("_present", F.lit(True))
+    b = _batch_side(compacted, plan)
     cond = None
-    for k in keys:
-        tk = target_upper.get(k.upper(), k)
-        c = F.col(f"_t.{tk}") == F.col(f"_b.{k}")
+    for i, tk in enumerate(target_keys):
+        c = _quoted(tk) == batch_key(i)
         cond = c if cond is None else cond & c
-    # Plain equality: a NULL key never matches a target row.
-    joined = t.join(b, cond, "full_outer")
+    # Plain equality throughout: a NULL key never matches a target row.
+    if broadcast_batch:
+        matched = t.join(F.broadcast(b), cond, "left")
+        bkeys = [f"_bk_{i}" for i in range(len(keys))]
+        target_key_rows = target.select(*[_quoted(tk).alias(f"_bk_{i}") for i, tk in enumerate(target_keys)])
+        found = target_key_rows.join(F.broadcast(b.select(*bkeys)), bkeys, "left_semi")
+        missing = b.join(found, bkeys, "left_anti")
+        empty_target = [F.lit(None).cast(target_types[c]).alias(c) for c in layout]
+        inserts = missing.select(*empty_target, F.lit(None).cast("boolean").alias("_present"), *b.columns)
+        joined = matched.unionByName(inserts)
+    else:
+        joined = t.join(b, cond, "full_outer")
 
-    present = F.coalesce(F.col("_t._present"), F.lit(False))
-    n_op = F.col("_b._n.op")
-    u_op = F.col("_b._u.op")
-    has_u = F.col("_b._u").isNotNull() & u_op.isNotNull()
+    present = F.coalesce(F.col("_present"), F.lit(False))
+    n_op = F.col("_b_n.op")
+    u_op = F.col("_b_u.op")
+    has_u = F.col("_b_u").isNotNull() & u_op.isNotNull()
     updated = present & F.coalesce(is_upsert(n_op), F.lit(False))
     inserted = ~present & has_u
-    live = present & F.coalesce(F.col("_t.is_deleted") == F.lit(False), F.lit(False))
+    live = present & F.coalesce(F.col("is_deleted") == F.lit(False), F.lit(False))
     candidate = F.coalesce(n_op == F.lit(DELETE_OP), F.lit(False)) & (live | inserted)
 
     guard = spec.guard
@@ -172,8 +209,8 @@ def join_to_target(compacted: DataFrame, target: DataFrame, plan: MergePlan) ->
         t_guard_type = target_types[t_guard].simpleString() if t_guard else g_type
         row_guard = F.when(inserted, guard_instant(merged_value(plan, g_name), g_type))
         if t_guard is not None:
-            row_guard = row_guard.otherwise(guard_instant(F.col(f"_t.{t_guard}"), t_guard_type))
-        guard_ok = F.coalesce(row_guard < F.col("_b._n.rcd"), F.lit(False))
+            row_guard = row_guard.otherwise(guard_instant(_quoted(t_guard), t_guard_type))
+        guard_ok = F.coalesce(row_guard < F.col("_b_n.rcd"), F.lit(False))
     frame = joined.select(
         "*",
         present.alias("_present_flag"),
@@ -185,8 +222,17 @@ def join_to_target(compacted: DataFrame, target: DataFrame, plan: MergePlan) ->
     return JoinedMerge(frame, layout, target_cols, target_types, target_upper, new_cols)
 
 
+def key_columns_after_merge(jm: JoinedMerge, keys: list[str]) -> list[Column]:
+    """Each key part as it stands after the merge: the target's, else the batch's."""
+    out = []
+    for i, k in enumerate(keys):
+        tk = jm.target_upper.get(k.upper(), k)
+        out.append(F.when(F.col("_present_flag"), _quoted(tk)).otherwise(batch_key(i)).alias(k))
+    return out
+
+
 def merge_compacted(
-    compacted: DataFrame, target: DataFrame, plan: MergePlan, as_of: datetime
+    compacted: DataFrame, target: DataFrame, plan: MergePlan, as_of: datetime, broadcast_batch: bool = False
 ) -> DataFrame:
     """Applies a compacted batch to the target; returns the new target plus action flags.
 
@@ -194,42 +240,41 @@ def merge_compacted(
     missing), then spec columns the target lacks (by name), then ``_inserted``,
     ``_updated`` and ``_deleted``.
     """
-    jm = join_to_target(compacted, target, plan)
+    jm = join_to_target(compacted, target, plan, broadcast_batch)
     keys = plan.keys
     spec = plan.spec
     as_of_lit = ntz_literal(as_of)
     present = F.col("_present_flag")
     updated, inserted, deleted = F.col("_updated"), F.col("_inserted"), F.col("_deleted")
-    u_op = F.col("_b._u.op")
+    u_op = F.col("_b_u.op")
 
     audit = {
-        "dw_created_date": F.when(inserted, as_of_lit).otherwise(F.col("_t.dw_created_date")),
+        "dw_created_date": F.when(inserted, as_of_lit).otherwise(F.col("dw_created_date")),
         "dw_updated_date": F.when(updated, as_of_lit)
         .when(inserted, F.when(u_op == F.lit("u"), as_of_lit))
-        .otherwise(F.col("_t.dw_updated_date")),
-        "dw_deleted_date": F.when(deleted, F.col("_b._n.rcd"))
+        .otherwise(F.col("dw_updated_date")),
+        "dw_deleted_date": F.when(deleted, F.col("_b_n.rcd"))
         .when(updated | inserted, F.lit(None).cast("timestamp_ntz"))
-        .otherwise(F.col("_t.dw_deleted_date")),
+        .otherwise(F.col("dw_deleted_date")),
         "is_deleted": F.when(deleted, F.lit(True))
         .when(updated | inserted, F.lit(False))
-        .otherwise(F.col("_t.is_deleted")),
+        .otherwise(F.col("is_deleted")),
         "record_change_flag": F.when(deleted, F.lit(DELETE_OP))
         .when(updated | inserted, u_op)
-        .otherwise(F.col("_t.record_change_flag")),
+        .otherwise(F.col("record_change_flag")),
     }
 
     out = []
     spec_upper = {n.upper(): (n, typ) for n, typ in spec.target_columns}
-    key_upper = {k.upper() for k in keys}
+    key_index = {k.upper(): i for i, k in enumerate(keys)}
     for col in jm.layout:
         if col in audit:
             out.append(audit[col].alias(col))
             continue
-        tcol = F.col(f"_t.{col}")
+        tcol = _quoted(col)
         dtype = jm.target_types[col]
-        if col.upper() in key_upper:
-            bkey = next(k for k in keys if k.upper() == col.upper())
-            value = F.when(present, tcol).otherwise(F.col(f"_b.{bkey}").cast(dtype))
+        if col.upper() in key_index:
+            value = F.when(present, tcol).otherwise(batch_key(key_index[col.upper()]).cast(dtype))
         elif col.upper() in spec_upper:
             name, _ = spec_upper[col.upper()]
             batch_val = merged_value(plan, name).cast(dtype)
@@ -239,8 +284,8 @@ def merge_compacted(
             value = F.when(inserted, F.lit(None).cast(dtype)).otherwise(tcol)
         out.append(value.alias(col))
     for name, typ in jm.new_cols:
-        if name.upper() in key_upper:
-            value = F.col(f"_b.{name}")
+        if name.upper() in key_index:
+            value = batch_key(key_index[name.upper()])
         else:
             value = F.when(updated | inserted, merged_value(plan, name))
         out.append(value.cast(typ).alias(name))
@@ -249,9 +294,10 @@ def merge_compacted(
     return jm.frame.where(present | inserted).select(*out)
 
 
-def merge(changes: DataFrame, target: DataFrame, plan: MergePlan, as_of: datetime) -> DataFrame:
+def merge(changes: DataFrame, target: DataFrame, plan: MergePlan, as_of: datetime,
+          broadcast_batch: bool = False) -> DataFrame:
     """Compacts a batch of decoded changes and applies it to the target."""
-    return merge_compacted(compact_batch(changes, plan), target, plan, as_of)
+    return merge_compacted(compact_batch(changes, plan), target, plan, as_of, broadcast_batch)
 
 
 def target_rows(merged: DataFrame) -> DataFrame:

@@ -26,16 +26,18 @@ def range_segments(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     """Rows range-partitioned by key then order, tagged with ``_gk`` and ``_pid``.
 
     ``_gk`` is ``struct(keys)``: struct equality treats NULL fields as equal,
-    so a NULL key is one group.  An explicit partition count keeps the
-    partitioning out of adaptive coalescing, so ``_pid`` is stable for every
-    consumer of the same exchange.
+    so a NULL key is one group.  Range bounds come from sampling, and a
+    recomputed exchange may sample differently, so the tagged rows are
+    checkpointed to the shared checkpoint folder: every consumer then sees the
+    same ``_pid``, and the lineage is cut, even if executors are lost.
     """
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    return (
+    tagged = (
         df.repartitionByRange(_partitions(df), *sort_exprs)
         .withColumn(PART, F.spark_partition_id())
         .withColumn(GROUP_KEY, F.struct(*[F.col(k) for k in keys]))
     )
+    return tagged.checkpoint(eager=True)
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn") -> DataFrame:

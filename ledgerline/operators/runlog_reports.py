@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.envelope import ntz_literal
-from ledgerline.operators.ordering import prior_value_within, rank_within
+from ledgerline.operators.ordering import prior_max_within, prior_value_within
 from ledgerline.sources.zone import (
     DEFAULT_SCHEMA,
     INFO,
@@ -151,9 +151,11 @@ def daily_load_totals(run_log: DataFrame) -> DataFrame:
 def failure_streaks(run_log: DataFrame) -> DataFrame:
     """Maximal runs of consecutive FAILED loads per table and schema.
 
-    Gaps and islands: a failure's position among all loads minus its position
-    among failures is constant within a streak.  Both positions come from the
-    skew-safe ranking, so a table dominating the log does not serialise the job.
+    Loads are ordered by timestamp with successes first on ties.  A failure's
+    streak is identified by the latest success before it (NULL before the
+    first success), found with the skew-safe prior-maximum scan, so exact
+    duplicate records cannot split a streak and a table dominating the log
+    does not serialise the job.
     """
     loads = load_records(run_log).where(F.col("value").isin(SUCCESS, "FAILED"))
     order = [
@@ -162,9 +164,12 @@ def failure_streaks(run_log: DataFrame) -> DataFrame:
         F.col("record_attributes").asc_nulls_first(),
     ]
     keys = ["table_name", "schema"]
-    ranked = rank_within(loads.select("table_name", "schema", "timestamp", "value", "record_attributes"), keys, order, "_all")
-    failed = rank_within(ranked.where(F.col("value") == "FAILED"), keys, order, "_failed")
-    return failed.groupBy("table_name", "schema", (F.col("_all") - F.col("_failed")).alias("_island")).agg(
+    marked = loads.select(
+        "table_name", "schema", "timestamp", "value", "record_attributes",
+        F.when(F.col("value") == SUCCESS, F.col("timestamp")).alias("_success_ts"),
+    )
+    with_island = prior_max_within(marked, keys, order, "_success_ts", "_island")
+    return with_island.where(F.col("value") == "FAILED").groupBy("table_name", "schema", "_island").agg(
         F.min("timestamp").alias("streak_start"),
         F.max("timestamp").alias("streak_end"),
         F.count(F.lit(1)).alias("failures"),
@@ -186,7 +191,9 @@ def stale_tables(run_log: DataFrame, tables: DataFrame, as_of: datetime, hours:
     listed = tables.select("table_name").distinct()
     as_of_lit = ntz_literal(as_of)
     joined = listed.join(latest, "table_name", "left")
-    hours_since = F.floor(F.timestamp_diff("SECOND", F.col("last_success"), as_of_lit) / F.lit(3600)).cast("bigint")
+    hours_since = F.floor(
+        F.timestamp_diff("MICROSECOND", F.col("last_success"), as_of_lit) / F.lit(3_600_000_000)
+    ).cast("bigint")
     return joined.where(
         F.col("last_success").isNull() | (F.col("last_success") < ntz_literal(as_of - timedelta(hours=hours)))
     ).select("table_name", "last_success", hours_since.alias("hours_since"))

@@ -81,11 +81,27 @@ def merge_plan(landing_batch: DataFrame, spec: TableSpec) -> MergePlan:
     return MergePlan(spec, flagged_columns(landing_batch, spec.payload_columns))
 
 
+# Largest batch, in bytes of envelope text, whose compacted form is broadcast to the target scan.
+DEFAULT_BROADCAST_BATCH_BYTES = 256 * 1024 * 1024
+BROADCAST_BATCH_CONF = "spark.ledgerline.broadcastBatchBytes"
+
+
+def broadcast_limit(spark) -> int:
+    return int(spark.conf.get(BROADCAST_BATCH_CONF, str(DEFAULT_BROADCAST_BATCH_BYTES)))
+
+
 def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, target: DataFrame,
-                  spec: TableSpec, as_of: datetime, flagged: frozenset[str] | None = None) -> DataFrame:
-    """The merged target (with action flags) for one batch of landing rows."""
+                  spec: TableSpec, as_of: datetime, flagged: frozenset[str] | None = None,
+                  batch_bytes: int | None = None) -> DataFrame:
+    """The merged target (with action flags) for one batch of landing rows.
+
+    When the batch's measured text size is within the broadcast limit, the
+    compacted batch (never larger than its text) is broadcast and the target
+    is not shuffled; otherwise both sides are shuffled by key.
+    """
     plan = MergePlan(spec, flagged) if flagged is not None else merge_plan(landing_batch, spec)
-    return merge(decoded_changes(landing_batch, spec), target, plan, as_of)
+    small = batch_bytes is not None and batch_bytes <= broadcast_limit(zone.spark)
+    return merge(decoded_changes(landing_batch, spec), target, plan, as_of, broadcast_batch=small)
 
 
 def write_version(zone: LandingZone, table: str, merged: DataFrame, run_id: int) -> tuple[TargetVersion, dict]:
@@ -162,7 +178,8 @@ def incremental_load(
         version = zone.target_version(table, schema)
         if not path_exists(zone.spark, version.path):
             version = create_empty_target(zone, spec, run_id)
-        merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged)
+        merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged,
+                               profile.text_bytes)
         new_version, counts = write_version(zone, table, merged, run_id)
         if before_publish is not None:
             before_publish(new_version)

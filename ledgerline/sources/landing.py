@@ -18,9 +18,23 @@ from ledgerline.functions import envelope as E
 LANDING_COLUMNS = ("table_name", "landing_key", "record_metadata", "record_content", "dw_created_date")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    JSON parsing is the costly step, and a log stored as a few large row
+    groups would otherwise be parsed by a few tasks.  A log stored as many
+    files already has enough splits and is left alone, so no shuffle is added
+    at scale.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     """One landing table as envelope rows with a common ``landing_key`` column."""
-    df = spark.read.parquet(path)
+    df = spread_scan(spark.read.parquet(path))
     return df.select(
         F.lit(table_name).alias("table_name"),
         F.col(f"{table_name}_landing_key").alias("landing_key"),

@@ -145,3 +145,20 @@ def test_case(merged, case):
     assert got == EXPECTED[case]
     created = AS_OF if CASES[case][0] == "absent" else DAY1
     assert r["dw_created_date"] == created
+
+
+def test_broadcast_join_gives_the_same_rows(spark, tmp_path_factory, merged):
+    path = str(tmp_path_factory.mktemp("landing_b") / "acct_landing.parquet")
+    spark.createDataFrame(
+        _landing_rows(),
+        "acct_landing_key bigint, record_metadata string, record_content string, dw_created_date timestamp_ntz",
+    ).write.parquet(path)
+    landing = read_landing(spark, path, "acct")
+    target = spark.createDataFrame(
+        _target_rows(),
+        "id bigint, note string, chgts string, dw_created_date timestamp_ntz, dw_updated_date timestamp_ntz, "
+        "dw_deleted_date timestamp_ntz, is_deleted boolean, record_change_flag string",
+    )
+    plan = MergePlan(SPEC, flagged_columns(landing, SPEC.payload_columns))
+    broadcast = merge(decoded_changes(landing, SPEC), target, plan, AS_OF, broadcast_batch=True)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, merged))

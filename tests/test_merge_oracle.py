@@ -32,3 +32,22 @@ def test_merge_counts_match_duckdb(spark, data_root):
     )[0]
     assert (got["insert_count"], got["update_count"], got["delete_count"]) == tuple(want)
     assert got["record_processed"] == sum(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_broadcast_and_shuffle_merges_agree(spark, data_root, folder):
+    from ledgerline.operators.changes import decoded_changes
+    from ledgerline.operators.merge import compact_batch, merge_compacted
+    from ledgerline.plans.load import merge_plan
+    from ledgerline.sources.zone import LandingZone
+
+    data_dir = os.path.join(data_root, folder)
+    zone = LandingZone(spark, data_dir, data_dir)
+    for table in ("member", "agreement"):
+        spec = zone.spec(table)
+        landing = zone.landing(table)
+        plan = merge_plan(landing, spec)
+        compacted = compact_batch(decoded_changes(landing, spec), plan)
+        shuffled = merge_compacted(compacted, zone.target(table), plan, merge_views.AS_OF)
+        broadcast = merge_compacted(compacted, zone.target(table), plan, merge_views.AS_OF, broadcast_batch=True)
+        assert rows_of(shuffled.collect()) == rows_of(broadcast.collect())
