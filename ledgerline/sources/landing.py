@@ -55,7 +55,7 @@ def landing_scan(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     df = frames[0]
     for other in frames[1:]:
         df = df.unionByName(other)
-    content = F.when(F.trim(F.col("record_content")) != "", F.col("record_content"))
+    content = F.when(F.btrim(F.col("record_content"), F.lit(E.JSON_WHITESPACE)) != "", F.col("record_content"))
     meta = F.col("record_metadata")
     # The parse results gate the output values, so validation cannot be pruned away.
     return df.select(
