@@ -123,19 +123,21 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def field_variant(content_column: str, name: str) -> Column:
+def field_variant(content_column: str, name: str, any_case: bool = True) -> Column:
     """The raw value of a top-level field of the named content column: exact spelling first, then any case.
 
     JSON ``null`` stays a variant null here.  The case-insensitive lookup only
-    runs for rows that lack the exact spelling; it is one SQL higher-order
-    expression so that wide specs stay cheap to plan.
+    runs for rows that lack the exact spelling, and only when ``any_case``; it
+    is one SQL higher-order expression so that wide specs stay cheap to plan.
     """
     exact = F.variant_get(F.col(content_column), json_path(name), "variant")
-    any_case = F.expr(
+    if not any_case:
+        return exact
+    any_spelling = F.expr(
         f"try_element_at(map_values(map_filter(try_variant_get(`{content_column}`, '$', 'map<string,variant>'), "
         f"(k, v) -> upper(k) = {_sql_string(name.upper())})), 1)"
     )
-    return F.coalesce(exact, any_case)
+    return F.coalesce(exact, any_spelling)
 
 
 def is_placeholder_value(value: Column) -> Column:

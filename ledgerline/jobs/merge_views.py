@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.jobs.common import AS_OF, ordered_target
-from ledgerline.operators.changes import decoded_changes
+from ledgerline.operators.changes import batch_profile, decoded_changes
 from ledgerline.operators.merge import (
     MergePlan,
     compact_batch,
@@ -17,7 +17,6 @@ from ledgerline.operators.merge import (
     merge_compacted,
     merged_value,
 )
-from ledgerline.plans.load import merge_plan
 from ledgerline.plans.replay import state_as_of
 from ledgerline.sources.zone import LandingZone
 from ledgerline.spec import AUDIT_NAMES
@@ -31,8 +30,9 @@ def _one_batch(spark: SparkSession, data_dir: str, table: str):
     zone = LandingZone(spark, data_dir, data_dir)
     spec = zone.spec(table)
     landing = zone.landing(table)
-    plan = merge_plan(landing, spec)
-    compacted = compact_batch(decoded_changes(landing, spec), plan)
+    profile = batch_profile(landing, spec.payload_columns)
+    plan = MergePlan(spec, profile.flagged)
+    compacted = compact_batch(decoded_changes(landing, spec, profile.case_variants), plan)
     return zone, spec, plan, compacted, zone.target(table)
 
 

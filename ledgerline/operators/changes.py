@@ -82,6 +82,7 @@ class BatchProfile:
     last_arrival: datetime | None
     flagged: frozenset[str]
     text_bytes: int = 0  # bytes of envelope text: an upper bound for the compacted batch's payload
+    case_variants: frozenset[str] | None = None  # columns known to need the any-case lookup; None: all
 
 
 def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
@@ -105,7 +106,8 @@ def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
         F.sum(F.coalesce(F.octet_length("record_content"), F.lit(0)) + F.octet_length("record_metadata")).alias("_bytes"),
         *flags,
     ).first()
-    flagged = frozenset(name.upper() for i, (name, _) in enumerate(payload_columns) if row[f"_f{i}"])
+    names = [name for name, _ in payload_columns]
+    flagged = frozenset(n.upper() for i, n in enumerate(names) if row[f"_f{i}"])
     return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged, int(row["_bytes"] or 0))
 
 
@@ -114,9 +116,14 @@ def flagged_columns(landing: DataFrame, payload_columns) -> frozenset[str]:
     return batch_profile(landing, payload_columns).flagged
 
 
-def decoded_changes(landing: DataFrame, spec) -> DataFrame:
-    """Non-tombstone changes with key parts and the spec's typed payload columns."""
+def decoded_changes(landing: DataFrame, spec, case_variants: frozenset[str] | None = None) -> DataFrame:
+    """Non-tombstone changes with key parts and the spec's typed payload columns.
+
+    ``case_variants`` names the columns that may appear in another letter
+    case; only those get the case-insensitive lookup.  ``None`` (the
+    default) means any column may.
+    """
     from ledgerline.sources.landing import typed_payload
 
     changes = decode(landing, spec.key_columns)
-    return typed_payload(changes, spec.payload_columns)
+    return typed_payload(changes, spec.payload_columns, case_variants=case_variants)

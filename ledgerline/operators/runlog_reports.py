@@ -54,17 +54,22 @@ def newest_first_records() -> list[Column]:
     ]
 
 
-def last_checkpoints(run_log: DataFrame) -> DataFrame:
+def last_checkpoints(run_log: DataFrame, as_of: datetime | None = None, hours_back: int | None = None) -> DataFrame:
     """Per (table_name, schema): ``last_landing_key`` of the newest successful record.
 
     The newest record counts, not the largest key; equal timestamps prefer the
-    larger key.  No look-back limit.
+    larger key.  By default there is no look-back limit; with ``hours_back``
+    only records in the hours before ``as_of`` count.
     """
     ok = (
         with_attributes(run_log)
         .where((F.col("record_type") == INFO) & (F.col("value") == SUCCESS))
         .where(F.col("table_name").isNotNull() & F.col("schema").isNotNull())
     )
+    if hours_back is not None:
+        if as_of is None:
+            raise ValueError("a look-back needs as_of")
+        ok = ok.where(F.col("timestamp") >= ntz_literal(as_of - timedelta(hours=hours_back)))
     order = F.struct("timestamp", "last_landing_key")
     return ok.groupBy("table_name", "schema").agg(
         F.max_by("last_landing_key", order).alias("last_landing_key"),

@@ -92,7 +92,7 @@ def broadcast_limit(spark) -> int:
 
 def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, target: DataFrame,
                   spec: TableSpec, as_of: datetime, flagged: frozenset[str] | None = None,
-                  batch_bytes: int | None = None) -> DataFrame:
+                  batch_bytes: int | None = None, case_variants: frozenset[str] | None = None) -> DataFrame:
     """The merged target (with action flags) for one batch of landing rows.
 
     When the batch's measured text size is within the broadcast limit, the
@@ -101,7 +101,7 @@ def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, targe
     """
     plan = MergePlan(spec, flagged) if flagged is not None else merge_plan(landing_batch, spec)
     small = batch_bytes is not None and batch_bytes <= broadcast_limit(zone.spark)
-    return merge(decoded_changes(landing_batch, spec), target, plan, as_of, broadcast_batch=small)
+    return merge(decoded_changes(landing_batch, spec, case_variants), target, plan, as_of, broadcast_batch=small)
 
 
 def write_version(zone: LandingZone, table: str, merged: DataFrame, run_id: int) -> tuple[TargetVersion, dict]:
@@ -179,7 +179,7 @@ def incremental_load(
         if not path_exists(zone.spark, version.path):
             version = create_empty_target(zone, spec, run_id)
         merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged,
-                               profile.text_bytes)
+                               profile.text_bytes, profile.case_variants)
         new_version, counts = write_version(zone, table, merged, run_id)
         if before_publish is not None:
             before_publish(new_version)

@@ -108,14 +108,16 @@ def decode(
     return df
 
 
-def typed_payload(decoded: DataFrame, columns, keep_placeholder_text: bool = True) -> DataFrame:
+def typed_payload(decoded: DataFrame, columns, keep_placeholder_text: bool = True,
+                  case_variants: frozenset[str] | None = None) -> DataFrame:
     """Projects the content onto typed columns (key columns must already be present).
 
     Missing fields and JSON null give NULL, unknown fields are ignored, names
-    match ignoring case, and a value that cannot be cast fails the job.
+    match ignoring case (for the columns in ``case_variants``, or all when it
+    is None), and a value that cannot be cast fails the job.
     """
-    exprs = {
-        name: E.typed_value(E.field_variant("_content", name), typ, keep_placeholder_text)
-        for name, typ in columns
-    }
+    exprs = {}
+    for name, typ in columns:
+        any_case = case_variants is None or name.upper() in case_variants
+        exprs[name] = E.typed_value(E.field_variant("_content", name, any_case), typ, keep_placeholder_text)
     return decoded.withColumns(exprs)
