@@ -260,3 +260,16 @@ def target_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     a = P.target_state_summary(read_table(spark, data_dir, "member_import"), "member")
     b = P.target_state_summary(read_table(spark, data_dir, "agreement_import"), "agreement")
     return a.unionByName(b)
+
+
+def target_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL-key and duplicate-key rows of each target with a spec."""
+    zone = LandingZone(spark, data_dir, data_dir)
+    frames = []
+    for table in ("member", "agreement"):
+        spec = zone.spec(table)
+        frames.append(P.target_key_audit(zone.target(table), list(spec.primary_keys), table))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -374,6 +374,20 @@ FROM ({_FIELD_VALUES}) WHERE kind = 'VARCHAR' AND text_value = {_PLACEHOLDER}
 GROUP BY ALL
 """
 
+TARGET_KEY_AUDIT_SQL = """
+SELECT 'member' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows,
+    CAST(coalesce(sum(n) FILTER (WHERE member_id IS NULL), 0) AS BIGINT) AS null_key_rows,
+    count(*) FILTER (WHERE member_id IS NOT NULL AND n > 1) AS duplicate_keys,
+    CAST(coalesce(sum(n) FILTER (WHERE member_id IS NOT NULL AND n > 1), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT member_id, count(*) AS n FROM member_import GROUP BY member_id)
+UNION ALL
+SELECT 'agreement', CAST(coalesce(sum(n), 0) AS BIGINT),
+    CAST(coalesce(sum(n) FILTER (WHERE agreement_id IS NULL OR tenant_id IS NULL), 0) AS BIGINT),
+    count(*) FILTER (WHERE agreement_id IS NOT NULL AND tenant_id IS NOT NULL AND n > 1),
+    CAST(coalesce(sum(n) FILTER (WHERE agreement_id IS NOT NULL AND tenant_id IS NOT NULL AND n > 1), 0) AS BIGINT)
+FROM (SELECT agreement_id, tenant_id, count(*) AS n FROM agreement_import GROUP BY agreement_id, tenant_id)
+"""
+
 # Query name -> reference SQL.
 ORACLES = {
     "last_checkpoint": LAST_CHECKPOINT_SQL,
@@ -412,4 +426,5 @@ ORACLES = {
     "field_presence_profile": FIELD_PRESENCE_PROFILE_SQL,
     "unavailable_columns": UNAVAILABLE_COLUMNS_SQL,
     "unavailable_value_profile": UNAVAILABLE_VALUE_PROFILE_SQL,
+    "target_key_audit": TARGET_KEY_AUDIT_SQL,
 }

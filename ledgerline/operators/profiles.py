@@ -205,3 +205,24 @@ def target_state_summary(target: DataFrame, table_name: str) -> DataFrame:
         F.max("dw_deleted_date").alias("last_deleted"),
         F.array_sort(F.collect_set("record_change_flag")).alias("flags"),
     ).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def target_key_audit(target: DataFrame, keys: list[str], table_name: str) -> DataFrame:
+    """Rows, NULL-key rows, keys held by more than one row, and the rows holding them, for one target.
+
+    A change whose key cannot be resolved never matches a target row, so
+    every batch holding one adds another NULL-key row; duplicate keys mean a
+    target was loaded outside the merge.  One partial aggregation per key,
+    then one row.
+    """
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    per_key = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_null_key", any_null)
+    repeated = ~F.col("_null_key") & (F.col("_rows") > 1)
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("_null_key"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.count_if(repeated).alias("duplicate_keys"),
+        F.coalesce(F.sum(F.when(repeated, F.col("_rows"))), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+    ).select(F.lit(table_name).alias("table_name"), "*")

@@ -50,6 +50,7 @@ JOBS = {
     "field_presence_profile": landing_reports.field_presence_profile,
     "unavailable_columns": landing_reports.unavailable_columns,
     "unavailable_value_profile": landing_reports.unavailable_value_profile,
+    "target_key_audit": landing_reports.target_key_audit,
 }
 
 
