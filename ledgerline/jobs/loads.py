@@ -23,13 +23,6 @@ from ledgerline.sources.zone import (
     checkpoint_value,
 )
 
-RUN_RECORD_DDL = (
-    "timestamp timestamp_ntz, record_type string, value string, table_name string, schema string, "
-    "operation string, record_processed bigint, insert_count bigint, update_count bigint, "
-    "delete_count bigint, last_landing_key bigint"
-)
-
-
 def _target_report(zone: LandingZone, table: str) -> DataFrame:
     return ordered_target(zone.target(table), zone.spec(table))
 

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import envelope as E
 from ledgerline.operators.changes import payload_fields
-from ledgerline.sources.landing import with_envelope
 
 DEFAULT_MODE, FULL_MODE, TEST_MODE = "DEFAULT", "FULL", "TEST"
 DEFAULT_LOOKBACK_DAYS = 5
@@ -138,8 +137,3 @@ def schema_diff(types: DataFrame, target_schema: T.StructType) -> DataFrame:
         .distinct()
         .orderBy("column_name")
     )
-
-
-def envelope_rows(landing: DataFrame) -> DataFrame:
-    """Landing rows with parsed envelopes, tombstones kept (for profiles)."""
-    return with_envelope(landing)

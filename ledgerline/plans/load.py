@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import batch_profile, decoded_changes, flagged_columns
-from ledgerline.operators.merge import MergePlan, merge, merge_count_columns, target_rows
+from ledgerline.operators.merge import MergePlan, compact_batch, merge_compacted, merge_count_columns, target_rows
 from ledgerline.plans.sync import create_empty_target, schema_sync
 from ledgerline.sources.zone import (
     DEFAULT_SCHEMA,
@@ -101,7 +101,13 @@ def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, targe
     """
     plan = MergePlan(spec, flagged) if flagged is not None else merge_plan(landing_batch, spec)
     small = batch_bytes is not None and batch_bytes <= broadcast_limit(zone.spark)
-    return merge(decoded_changes(landing_batch, spec, case_variants), target, plan, as_of, broadcast_batch=small)
+    compacted = compact_batch(decoded_changes(landing_batch, spec, case_variants), plan)
+    if small:
+        # The broadcast side, the key probe and the inserts all read the compacted
+        # batch; materialising it once in the shared checkpoint folder parses the
+        # batch once and cuts the lineage.
+        compacted = compacted.checkpoint(eager=True)
+    return merge_compacted(compacted, target, plan, as_of, broadcast_batch=small)
 
 
 def write_version(zone: LandingZone, table: str, merged: DataFrame, run_id: int) -> tuple[TargetVersion, dict]:

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import envelope as E
 
-LANDING_COLUMNS = ("table_name", "landing_key", "record_metadata", "record_content", "dw_created_date")
-
-
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spreads a scan that yields fewer splits than the cluster has cores.
 

@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +36,7 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
-GROUP_SCHEMA = T.StructType(
-    [T.StructField("group_name", T.StringType()), T.StructField("table_name", T.StringType())]
-)
-
-INFO, ERROR, WARNING = "INFO", "ERROR", "WARNING"
+INFO, ERROR = "INFO", "ERROR"
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 LOAD_OPERATION = "STREAMS_PROCESSOR"
 SYNC_OPERATION = "DDL_SYNC"
@@ -219,9 +215,3 @@ class LandingZone:
             if r["table_name"] not in seen:
                 seen.append(r["table_name"])
         return seen
-
-
-def newest_per(df: DataFrame, keys, order_cols) -> DataFrame:
-    """Newest row per key by a window; for small control-sized tables only."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_cols])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
