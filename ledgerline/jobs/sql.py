@@ -388,6 +388,60 @@ SELECT 'agreement', CAST(coalesce(sum(n), 0) AS BIGINT),
 FROM (SELECT agreement_id, tenant_id, count(*) AS n FROM agreement_import GROUP BY agreement_id, tenant_id)
 """
 
+# Guarded deletes of the whole agreement log as one batch: candidates are keys
+# whose newest change is a delete and whose row is live in the target or
+# inserted by the batch; the row's chgts (the inserted change's when inserted)
+# must be strictly before the delete's record time.  A key with any NULL part
+# is one NULL key, which never matches the target.
+CDC_DELETE_GUARD_SQL = f"""
+WITH dec AS (
+    SELECT *,
+        CASE WHEN agreement_id_raw IS NOT NULL AND tenant_id_raw IS NOT NULL THEN agreement_id_raw END AS agreement_id,
+        CASE WHEN agreement_id_raw IS NOT NULL AND tenant_id_raw IS NOT NULL THEN tenant_id_raw END AS tenant_id
+    FROM (
+        SELECT *,
+            coalesce(CAST(json_extract_string(m, '$.key.agreement_id') AS BIGINT),
+                     CAST(json_extract_string(c, '$.agreement_id') AS BIGINT)) AS agreement_id_raw,
+            coalesce(json_extract_string(m, '$.key.tenant_id'), json_extract_string(c, '$.tenant_id')) AS tenant_id_raw,
+            json_extract_string(c, '$.chgts') AS chgts
+        FROM ({_decoded('agreement')})
+    )
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY agreement_id, tenant_id
+        ORDER BY source_ts_ms DESC NULLS LAST, lsn DESC NULLS LAST, landing_key DESC) AS rn
+    FROM dec
+),
+newest AS (SELECT agreement_id, tenant_id, operation AS n_op, record_created_date AS n_rcd FROM ranked WHERE rn = 1),
+upserts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY agreement_id, tenant_id
+            ORDER BY source_ts_ms DESC NULLS LAST, lsn DESC NULLS LAST, landing_key DESC) AS urn
+        FROM dec WHERE operation IS NOT NULL AND operation <> 'd'
+    ) WHERE urn = 1
+),
+batch AS (
+    SELECT n.agreement_id, n.tenant_id, n.n_op, n.n_rcd, u.operation AS u_op, u.chgts AS u_chgts
+    FROM newest n
+    LEFT JOIN upserts u ON n.agreement_id IS NOT DISTINCT FROM u.agreement_id
+                       AND n.tenant_id IS NOT DISTINCT FROM u.tenant_id
+),
+joined AS (
+    SELECT b.*, t.agreement_id AS t_id, t.tenant_id AS t_tenant, t.chgts AS t_chgts, t.is_deleted,
+        t.agreement_id IS NOT NULL AND t.tenant_id IS NOT NULL AS in_target
+    FROM batch b
+    LEFT JOIN agreement_import t ON t.agreement_id = b.agreement_id AND t.tenant_id = b.tenant_id
+)
+SELECT agreement_id, tenant_id, row_chgts, n_rcd AS delete_time,
+    coalesce(row_chgts < n_rcd, false) AS applied
+FROM (
+    SELECT *,
+        CASE WHEN in_target THEN CAST(t_chgts AS TIMESTAMP) ELSE CAST(u_chgts AS TIMESTAMP) END AS row_chgts
+    FROM joined
+    WHERE n_op = 'd' AND ((in_target AND is_deleted = false) OR (NOT in_target AND u_op IS NOT NULL))
+)
+"""
+
 # Query name -> reference SQL.
 ORACLES = {
     "last_checkpoint": LAST_CHECKPOINT_SQL,
@@ -427,4 +481,5 @@ ORACLES = {
     "unavailable_columns": UNAVAILABLE_COLUMNS_SQL,
     "unavailable_value_profile": UNAVAILABLE_VALUE_PROFILE_SQL,
     "target_key_audit": TARGET_KEY_AUDIT_SQL,
+    "cdc_delete_guard": CDC_DELETE_GUARD_SQL,
 }
