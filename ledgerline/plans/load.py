@@ -92,17 +92,20 @@ def broadcast_limit(spark) -> int:
 
 def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, target: DataFrame,
                   spec: TableSpec, as_of: datetime, flagged: frozenset[str] | None = None,
-                  batch_bytes: int | None = None, case_variants: frozenset[str] | None = None) -> DataFrame:
+                  batch_bytes: int | None = None, case_variants: frozenset[str] | None = None,
+                  materialize: bool = True) -> DataFrame:
     """The merged target (with action flags) for one batch of landing rows.
 
     When the batch's measured text size is within the broadcast limit, the
     compacted batch (never larger than its text) is broadcast and the target
-    is not shuffled; otherwise both sides are shuffled by key.
+    is not shuffled; otherwise both sides are shuffled by key.  Callers whose
+    batch is already persisted pass ``materialize=False`` to skip writing the
+    compacted batch.
     """
     plan = MergePlan(spec, flagged) if flagged is not None else merge_plan(landing_batch, spec)
     small = batch_bytes is not None and batch_bytes <= broadcast_limit(zone.spark)
     compacted = compact_batch(decoded_changes(landing_batch, spec, case_variants), plan)
-    if small:
+    if small and materialize:
         # The broadcast side, the key probe and the inserts all read the compacted
         # batch; materialising it once in the shared checkpoint folder parses the
         # batch once and cuts the lineage.
