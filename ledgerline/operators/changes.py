@@ -85,32 +85,54 @@ class BatchProfile:
     case_variants: frozenset[str] | None = None  # columns known to need the any-case lookup; None: all
 
 
-def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
-    """Row count, largest landing key, latest arrival and flagged payload columns in one pass.
-
-    A column is flagged when it holds the not-sent placeholder anywhere in the
-    batch.  Only rows whose text contains the placeholder are parsed.
-    """
+def _profile_frame(landing: DataFrame) -> DataFrame:
     has_placeholder = F.col("record_content").contains(E.PLACEHOLDER)
-    df = landing.withColumn(
+    return landing.withColumn(
         "_ph_content", F.when(has_placeholder & ~E.is_tombstone(F.col("record_content")), F.parse_json("record_content"))
     )
+
+
+def _profile_aggs(payload_columns) -> list[Column]:
     flags = [
         F.max(E.is_placeholder_value(E.field_variant("_ph_content", name))).alias(f"_f{i}")
         for i, (name, _) in enumerate(payload_columns)
     ]
-    row = df.agg(
+    return [
         F.count(F.lit(1)).alias("_n"),
         F.max("landing_key").alias("_hi"),
         F.max("dw_created_date").alias("_last"),
         F.sum(F.coalesce(F.octet_length("record_content"), F.lit(0)) + F.octet_length("record_metadata")).alias("_bytes"),
         *flags,
-    ).first()
+    ]
+
+
+def _profile_of(row, payload_columns) -> BatchProfile:
     names = [name for name, _ in payload_columns]
     flagged = frozenset(n.upper() for i, n in enumerate(names) if row[f"_f{i}"])
     return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged, int(row["_bytes"] or 0))
 
 
+def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
+    """Row count, largest landing key, latest arrival, text size and flagged payload columns in one pass.
+
+    A column is flagged when it holds the not-sent placeholder anywhere in the
+    batch.  Only rows whose text contains the placeholder are parsed.
+    """
+    row = _profile_frame(landing).agg(*_profile_aggs(payload_columns)).first()
+    return _profile_of(row, payload_columns)
+
+
+def daily_profiles(landing: DataFrame, payload_columns) -> dict:
+    """:func:`batch_profile` for every arrival day, in one grouped aggregate (one row per day)."""
+    rows = (
+        _profile_frame(landing)
+        .groupBy(F.to_date("dw_created_date").alias("_day"))
+        .agg(*_profile_aggs(payload_columns))
+        .collect()
+    )
+    return {r["_day"]: _profile_of(r, payload_columns) for r in rows if r["_day"] is not None}
+
+
 def flagged_columns(landing: DataFrame, payload_columns) -> frozenset[str]:
     """Upper-cased names of payload columns that hold the placeholder anywhere in the batch."""
     return batch_profile(landing, payload_columns).flagged

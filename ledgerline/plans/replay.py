@@ -12,6 +12,7 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.changes import daily_profiles
 from ledgerline.plans.load import merged_target, write_version
 from ledgerline.sources.zone import DEFAULT_SCHEMA, LandingZone, TargetVersion, new_run_id
 from ledgerline.spec import TableSpec
@@ -21,12 +22,6 @@ def day_start(d: date) -> datetime:
     return datetime.combine(d, time())
 
 
-def arrival_days(landing) -> list[date]:
-    """Distinct arrival dates in order (one row per day reaches the driver)."""
-    rows = landing.select(F.to_date("dw_created_date").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows if r["d"] is not None]
-
-
 def replay_by_day(
     zone: LandingZone,
     table: str,
@@ -42,13 +37,16 @@ def replay_by_day(
     spec = spec or zone.spec(table)
     landing = zone.landing(table).where(F.col("landing_key") > F.lit(after_key))
     version = start or zone.target_version(table, schema)
-    for d in arrival_days(landing):
+    profiles = daily_profiles(landing, spec.payload_columns)
+    for d in sorted(profiles):
+        profile = profiles[d]
         lo, hi = day_start(d), day_start(d + timedelta(days=1))
         batch = landing.where(
             (F.col("dw_created_date") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
             & (F.col("dw_created_date") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
         )
-        merged = merged_target(zone, table, batch, version.read(zone.spark), spec, hi)
+        merged = merged_target(zone, table, batch, version.read(zone.spark), spec, hi, profile.flagged,
+                               profile.text_bytes, materialize=False)
         version, _ = write_version(zone, table, merged, f"day-{d.isoformat()}-{new_run_id()}")
     return version
 
