@@ -161,11 +161,13 @@ def incremental_load(
     success record is appended; it lets callers observe or interrupt that gap.
     """
     started = time.time()
-    checkpoint = override if override > -1 else zone.last_checkpoint(table, schema)
+    logged_checkpoint, version = zone.run_state(table, schema)
+    checkpoint = override if override > -1 else logged_checkpoint
     try:
         if not zone.has_landing(table):
             raise FileNotFoundError(f"landing table for {table!r} not found")
         spec = zone.spec(table)
+        spec_was_missing = spec is None
         if spec is None:
             # First sight of the table: discover it, then load its whole log onto a new target.
             sync = schema_sync(zone, table, as_of, mode=bootstrap_mode, schema=schema)
@@ -178,13 +180,14 @@ def incremental_load(
         pending_rows = zone.landing(table).where(F.col("landing_key") > F.lit(checkpoint))
         profile = batch_profile(pending_rows, spec.payload_columns)
         if profile.rows == 0:
-            return idle_run(zone, table, as_of, schema, checkpoint, started)
+            return idle_run(zone, table, as_of, schema, checkpoint, started, version)
 
         # The slice is bounded by the largest key seen, so rows landing meanwhile wait for the next run.
         high = int(profile.high_key)
         batch = pending_rows.where(F.col("landing_key") <= F.lit(high))
         run_id = new_run_id()
-        version = zone.target_version(table, schema)
+        if spec_was_missing:
+            version = zone.target_version(table, schema)
         if not path_exists(zone.spark, version.path):
             version = create_empty_target(zone, spec, run_id)
         merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged,
@@ -216,11 +219,12 @@ def incremental_load(
         raise
 
 
-def idle_run(zone: LandingZone, table: str, as_of: datetime, schema: str, checkpoint: int, started: float) -> LoadResult:
+def idle_run(zone: LandingZone, table: str, as_of: datetime, schema: str, checkpoint: int, started: float,
+             version: TargetVersion | None = None) -> LoadResult:
     """Nothing pending: the target stays; a checkpoint above 0 is carried forward in a zero-count record."""
     if checkpoint <= 0:
         return LoadResult(table, SUCCESS, last_landing_key=checkpoint)
-    version = zone.target_version(table, schema)
+    version = version or zone.target_version(table, schema)
     run_id = new_run_id()
     zero = {"insert_count": 0, "update_count": 0, "delete_count": 0}
     attrs = _success_attrs(table, schema, zero, checkpoint, version, run_id, started)

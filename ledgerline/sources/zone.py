@@ -160,38 +160,43 @@ class LandingZone:
         df.coalesce(1).write.mode("append").parquet(f"{self.work_dir}/run_events")
         return attrs
 
-    def last_checkpoint(self, table: str, schema: str = DEFAULT_SCHEMA) -> int:
-        """``last_landing_key`` of the newest successful record for the table and schema, else 0."""
-        df = (
+    def run_state(self, table: str, schema: str = DEFAULT_SCHEMA) -> tuple[int, TargetVersion]:
+        """The checkpoint and the current target version of a table, from one pass over the run log.
+
+        The checkpoint is ``last_landing_key`` of the newest successful record
+        for the table and schema (0 if none); the version is the one named by
+        the newest successful record that publishes one (the initial target if
+        none).
+        """
+        ok = (
             self.run_log()
             .where((F.col("record_type") == INFO) & (F.col("value") == SUCCESS))
             .withColumn("_attrs", attributes())
-            .where((attr("table_name") == table) & (attr("schema") == schema))
+            .where(attr("table_name") == table)
         )
-        order = F.struct("timestamp", attr("run_id", "bigint"), checkpoint_value())
-        row = df.agg(F.max_by(checkpoint_value(), order).alias("k")).first()
-        return int(row["k"]) if row and row["k"] is not None else 0
-
-    def target_version(self, table: str, schema: str = DEFAULT_SCHEMA) -> TargetVersion:
-        """The target version named by the newest record that publishes one."""
-        df = (
-            self.run_log()
-            .where((F.col("record_type") == INFO) & (F.col("value") == SUCCESS))
-            .withColumn("_attrs", attributes())
-            .where(
-                (attr("table_name") == table)
-                & (F.coalesce(attr("schema"), attr("target")) == schema)
-                & attr("target_path").isNotNull()
-            )
-        )
-        order = F.struct("timestamp", attr("run_id", "bigint"))
-        row = df.agg(
-            F.max_by(F.struct(attr("target_path").alias("p"), attr("target_columns").alias("c")), order).alias("v")
+        is_load = attr("schema") == schema
+        publishes = (F.coalesce(attr("schema"), attr("target")) == schema) & attr("target_path").isNotNull()
+        checkpoint_order = F.when(is_load, F.struct("timestamp", attr("run_id", "bigint"), checkpoint_value()))
+        version_order = F.when(publishes, F.struct("timestamp", attr("run_id", "bigint")))
+        version = F.struct(attr("target_path").alias("p"), attr("target_columns").alias("c"))
+        row = ok.agg(
+            F.max_by(checkpoint_value(), checkpoint_order).alias("k"),
+            F.max_by(version, version_order).alias("v"),
         ).first()
+        checkpoint = int(row["k"]) if row is not None and row["k"] is not None else 0
         if row is None or row["v"] is None:
-            return TargetVersion(self.initial_target_path(table))
+            return checkpoint, TargetVersion(self.initial_target_path(table))
         cols = row["v"]["c"]
-        return TargetVersion(row["v"]["p"], tuple(tuple(c) for c in json.loads(cols)) if cols else None)
+        parsed = tuple(tuple(c) for c in json.loads(cols)) if cols else None
+        return checkpoint, TargetVersion(row["v"]["p"], parsed)
+
+    def last_checkpoint(self, table: str, schema: str = DEFAULT_SCHEMA) -> int:
+        """``last_landing_key`` of the newest successful record for the table and schema, else 0."""
+        return self.run_state(table, schema)[0]
+
+    def target_version(self, table: str, schema: str = DEFAULT_SCHEMA) -> TargetVersion:
+        """The target version named by the newest record that publishes one."""
+        return self.run_state(table, schema)[1]
 
     def has_target(self, table: str, schema: str = DEFAULT_SCHEMA) -> bool:
         version = self.target_version(table, schema)
