@@ -52,12 +52,26 @@ def payload_fields(landing: DataFrame, keep_reserved: bool = False) -> DataFrame
     """
     env = with_envelope(landing).where(~F.col("_tombstone"))
     members = F.try_variant_get(F.col("_content"), "$", "map<string,variant>")
-    exploded = env.select("*", F.explode(members).alias("field", "value"))
+    names = F.map_keys(F.col("_members"))
+    if not keep_reserved:
+        names = F.filter(names, lambda k: ~k.isin(*E.RESERVED_FIELDS))
+    exploded = env.withColumn("_members", members).select(
+        "*", F.transform(names, lambda k: F.upper(k)).alias("_uppers"), F.explode("_members").alias("field", "value")
+    )
     if not keep_reserved:
         exploded = exploded.where(~F.col("field").isin(*E.RESERVED_FIELDS))
-    return exploded.withColumns(
-        {"value_kind": E.value_kind(F.col("value")), "is_placeholder": E.is_placeholder_value(F.col("value"))}
+    # True for the first field of the row whose upper-cased name is this one's, so a
+    # row holding two spellings of one name counts once, decided within the row.
+    first_spelling = F.array_position(F.col("_uppers"), F.upper("field")) == F.array_position(
+        F.filter(F.map_keys(F.col("_members")), lambda k: ~k.isin(*E.RESERVED_FIELDS)), F.col("field")
     )
+    return exploded.withColumns(
+        {
+            "value_kind": E.value_kind(F.col("value")),
+            "is_placeholder": E.is_placeholder_value(F.col("value")),
+            "first_spelling": first_spelling,
+        }
+    ).drop("_members", "_uppers")
 
 
 def placeholder_fields(landing: DataFrame) -> DataFrame:

@@ -77,6 +77,7 @@ def infer_types(fields: DataFrame, group_cols=("table_name",)) -> DataFrame:
         F.array_sort(F.collect_set(F.when(valued, F.col("value_kind")))).alias("kinds"),
         F.count_if(valued).alias("value_rows"),
         F.max(F.when(valued & (F.col("value_kind") == "integer"), E.exceeds_bigint(F.col("value")))).alias("_wide"),
+        F.count_if(F.col("first_spelling")).alias("first_rows"),
     )
     return agg.withColumn("data_type", resolve_type(F.col("kinds"), F.coalesce(F.col("_wide"), F.lit(False)))).drop("_wide")
 
@@ -105,12 +106,21 @@ def field_types(landing: DataFrame) -> DataFrame:
 
 def case_conflicts(fields: DataFrame) -> DataFrame:
     """Field names equal after upper-casing but spelled differently within one table."""
-    per_row = fields.select("table_name", "landing_key", "field").distinct()
+    return conflicts_from_types(infer_types(fields))
+
+
+def conflicts_from_types(types: DataFrame) -> DataFrame:
+    """Case conflicts from per-field statistics (one row per spelling, so this step is small).
+
+    ``rows`` counts rows carrying any spelling; a row holding two spellings
+    counts once, because only its first spelling is counted in ``first_rows``.
+    """
+    spellings = types.select("table_name", F.col("column_name").alias("_spelling"), "first_rows")
     return (
-        per_row.groupBy("table_name", F.upper("field").alias("column_name"))
+        spellings.groupBy("table_name", F.upper("_spelling").alias("column_name"))
         .agg(
-            F.array_sort(F.collect_set("field")).alias("spellings"),
-            F.count_distinct("landing_key").alias("rows"),
+            F.array_sort(F.collect_set("_spelling")).alias("spellings"),
+            F.sum("first_rows").cast("bigint").alias("rows"),
         )
         .where(F.size("spellings") > 1)
     )

@@ -86,11 +86,14 @@ def schema_sync(
         keys = list(spec.primary_keys)
 
     fields = payload_fields(D.discovery_window(landing, mode, as_of))
-    conflicts = D.case_conflicts(fields).collect()
-    if conflicts:
-        names = ", ".join(sorted(r["column_name"] for r in conflicts))
-        return SyncResult(table, FAILED, spec=spec, error=f"fields differing only by case: {names}")
+    # One row per field reaches the driver; conflicts and types both come from it.
     types = D.infer_types(fields).select("column_name", "data_type").collect()
+    spellings: dict[str, set[str]] = {}
+    for r in types:
+        spellings.setdefault(r["column_name"].upper(), set()).add(r["column_name"])
+    conflicts = sorted(name for name, spelled in spellings.items() if len(spelled) > 1)
+    if conflicts:
+        return SyncResult(table, FAILED, spec=spec, error=f"fields differing only by case: {', '.join(conflicts)}")
     if not types:
         return SyncResult(table, SKIPPED, spec=spec)
 

@@ -66,6 +66,7 @@ def test_discovery_window_modes(spark, mode, expected):
 
 
 def test_case_conflicts(spark):
-    landing = _landing(spark, ['{"Email":"a"}', '{"email":"b"}', '{"name":"c"}'])
+    contents = ['{"Email":"a"}', '{"email":"b"}', '{"Email":"x","email":"y","EMAIL":"z"}', '{"name":"c"}']
+    landing = _landing(spark, contents)
     rows = D.case_conflicts(payload_fields(landing)).collect()
-    assert [(r["column_name"], r["spellings"], r["rows"]) for r in rows] == [("EMAIL", ["Email", "email"], 2)]
+    assert [(r["column_name"], r["spellings"], r["rows"]) for r in rows] == [("EMAIL", ["EMAIL", "Email", "email"], 3)]
