@@ -61,7 +61,7 @@ def envelope_decode(spark: SparkSession, data_dir: str, table: str = "member") -
 
 def key_extract(spark: SparkSession, data_dir: str, table: str = "agreement") -> DataFrame:
     """Each change's key parts, message key first, then content, each part on its own."""
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     keys = key_columns_of(zone, table)
     df = decode(landing_of(spark, data_dir, table), keys, combine_null_keys=False)
     return df.select("landing_key", *[k for k, _ in keys])
@@ -69,7 +69,7 @@ def key_extract(spark: SparkSession, data_dir: str, table: str = "agreement") ->
 
 def typed_projection(spark: SparkSession, data_dir: str, table: str = "member") -> DataFrame:
     """Each change's content projected onto the spec's typed columns."""
-    spec = LandingZone(spark, data_dir, data_dir).spec(table)
+    spec = LandingZone.reader(spark, data_dir).spec(table)
     df = decoded_changes(landing_of(spark, data_dir, table), spec)
     return df.select("landing_key", *[n for n, _ in spec.target_columns])
 
@@ -154,7 +154,7 @@ def replication_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keyed_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded non-tombstone changes of every landing table with ``key_text``."""
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     frames = []
     for table in LANDING_TABLES:
         keys = key_columns_of(zone, table)
@@ -172,7 +172,7 @@ def approx_distinct_keys_per_day(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _member_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     keys = key_columns_of(zone, "member")
     return decode(landing_of(spark, data_dir, "member"), keys), [k for k, _ in keys]
 
@@ -264,7 +264,7 @@ def target_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL-key and duplicate-key rows of each target with a spec."""
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     frames = []
     for table in ("member", "agreement"):
         spec = zone.spec(table)

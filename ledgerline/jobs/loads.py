@@ -130,7 +130,7 @@ def _window_diff(zone: LandingZone, table: str, as_of: datetime) -> DataFrame:
 
 def schema_diff(spark: SparkSession, data_dir: str, table: str = "member", as_of: datetime = AS_OF) -> DataFrame:
     """Fields of the default window matched to the target's columns by upper-cased name."""
-    return _window_diff(LandingZone(spark, data_dir, data_dir), table, as_of)
+    return _window_diff(LandingZone.reader(spark, data_dir), table, as_of)
 
 
 def schema_evolve(spark: SparkSession, data_dir: str, table: str = "member", as_of: datetime = AS_OF) -> DataFrame:

@@ -27,7 +27,7 @@ REBUILD_CUTOFF = datetime(2026, 3, 20)
 
 def _one_batch(spark: SparkSession, data_dir: str, table: str):
     """Spec, plan, compacted batch and current target for the whole log of ``table`` as one batch."""
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     spec = zone.spec(table)
     landing = zone.landing(table)
     profile = batch_profile(landing, spec.payload_columns)
@@ -155,6 +155,6 @@ def unavailable_keep_target(spark: SparkSession, data_dir: str, table: str = "me
 def rebuild_state_as_of(spark: SparkSession, data_dir: str, table: str = "member",
                         cutoff: datetime = REBUILD_CUTOFF) -> DataFrame:
     """The target as it would stand at ``cutoff`` from the prior target and the changes arrived by then."""
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     spec = zone.spec(table)
     return ordered_target(state_as_of(zone, table, cutoff, spec), spec)

@@ -102,10 +102,25 @@ def columns_of(df: DataFrame) -> tuple[tuple[str, str], ...]:
 
 
 class LandingZone:
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str):
+    """Reads a zone's inputs and, when given a work folder, writes its outputs there.
+
+    A zone without a work folder is read-only: every write raises.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self.work_dir = work_dir.rstrip("/")
+        self.work_dir = work_dir.rstrip("/") if work_dir else None
+
+    @classmethod
+    def reader(cls, spark: SparkSession, data_dir: str) -> "LandingZone":
+        """A read-only zone over ``data_dir``."""
+        return cls(spark, data_dir, None)
+
+    def _output(self, name: str) -> str:
+        if self.work_dir is None:
+            raise RuntimeError("this landing zone is read-only")
+        return f"{self.work_dir}/{name}"
 
     # ---- paths -------------------------------------------------------------
     def landing_path(self, table: str) -> str:
@@ -122,6 +137,8 @@ class LandingZone:
 
     # ---- control records ---------------------------------------------------
     def _appended(self, name: str, schema: T.StructType) -> DataFrame | None:
+        if self.work_dir is None:
+            return None
         path = f"{self.work_dir}/{name}"
         if not path_exists(self.spark, path):
             return None
@@ -145,7 +162,7 @@ class LandingZone:
 
     def append_spec(self, spec: TableSpec) -> None:
         df = self.spark.createDataFrame([spec.to_row()], CONTROL_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.work_dir}/ddl_control")
+        df.coalesce(1).write.mode("append").parquet(self._output("ddl_control"))
 
     # ---- run log -----------------------------------------------------------
     def run_log(self) -> DataFrame:
@@ -157,7 +174,7 @@ class LandingZone:
     def append_run_record(self, timestamp: datetime, record_type: str, value: str, attrs: dict) -> dict:
         row = (timestamp, record_type, value, json.dumps(attrs, separators=(",", ":"), default=str))
         df = self.spark.createDataFrame([row], RUN_LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.work_dir}/run_events")
+        df.coalesce(1).write.mode("append").parquet(self._output("run_events"))
         return attrs
 
     def run_state(self, table: str, schema: str = DEFAULT_SCHEMA) -> tuple[int, TargetVersion]:
@@ -206,7 +223,7 @@ class LandingZone:
         return self.target_version(table, schema).read(self.spark)
 
     def new_version_path(self, table: str, run_id: int | str) -> str:
-        return f"{self.work_dir}/targets/{table}/{run_id}"
+        return self._output(f"targets/{table}/{run_id}")
 
     # ---- groups ------------------------------------------------------------
     def group_tables(self, groups=None) -> list[str]:

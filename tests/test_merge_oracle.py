@@ -42,7 +42,7 @@ def test_broadcast_and_shuffle_merges_agree(spark, data_root, folder):
     from ledgerline.sources.zone import LandingZone
 
     data_dir = os.path.join(data_root, folder)
-    zone = LandingZone(spark, data_dir, data_dir)
+    zone = LandingZone.reader(spark, data_dir)
     for table in ("member", "agreement"):
         spec = zone.spec(table)
         landing = zone.landing(table)

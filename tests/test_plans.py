@@ -33,7 +33,7 @@ def test_merge_plan_is_jvm_only_and_has_no_pairwise_join(spark, sf_small):
 
 
 def test_small_batch_is_broadcast_and_target_not_shuffled(spark, sf_small):
-    zone = LandingZone(spark, sf_small, sf_small)
+    zone = LandingZone.reader(spark, sf_small)
     spec = zone.spec("member")
     batch = zone.landing("member").where(F.col("landing_key") > 0)
     merged = merged_target(zone, "member", batch, zone.target("member"), spec, datetime(2026, 4, 1),
