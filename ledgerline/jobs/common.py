@@ -56,4 +56,4 @@ def ordered_target(df: DataFrame, spec: TableSpec) -> DataFrame:
     by_upper = {c.upper(): c for c in df.columns}
     names = [by_upper[n.upper()] for n, _ in spec.target_columns if n.upper() in by_upper]
     rest = sorted(c for c in df.columns if c not in names and c not in AUDIT_NAMES and not c.startswith("_"))
-    return df.select(*[F.col(c) for c in names + rest + list(AUDIT_NAMES)])
+    return df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in names + rest + list(AUDIT_NAMES)])

@@ -94,15 +94,15 @@ def compact_batch(changes: DataFrame, plan: MergePlan) -> DataFrame:
     aggs = [
         F.max_by(F.struct(op.alias("op"), F.col("record_created_date").alias("rcd")), order).alias("_n"),
         F.max_by(
-            F.struct(op.alias("op"), *[F.col(c) for c in plain]) if plain else F.struct(op.alias("op")),
+            F.struct(op.alias("op"), *[_quoted(c) for c in plain]) if plain else F.struct(op.alias("op")),
             upsert_order,
         ).alias("_u"),
         F.count(F.lit(1)).alias("_rows"),
     ]
     for name, typ in plan.spec.payload_columns:
         if plan.is_flagged(name):
-            good = F.when(is_upsert(op) & usable(F.col(name), typ), order)
-            aggs.append(F.max_by(F.col(name), good).alias(f"_r_{name}"))
+            good = F.when(is_upsert(op) & usable(_quoted(name), typ), order)
+            aggs.append(F.max_by(_quoted(name), good).alias(f"_r_{name}"))
     return changes.groupBy(*plan.keys).agg(*aggs)
 
 
