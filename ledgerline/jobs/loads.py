@@ -29,7 +29,11 @@ def _target_report(zone: LandingZone, table: str) -> DataFrame:
 
 def _appended_records(zone: LandingZone) -> DataFrame:
     """Run-log records this zone appended, with load attributes as columns."""
-    df = zone.spark.read.parquet(f"{zone.work_dir}/run_events").withColumn("_attrs", attributes())
+    df = (
+        zone.spark.read.option("recursiveFileLookup", "true")
+        .parquet(f"{zone.work_dir}/run_events")
+        .withColumn("_attrs", attributes())
+    )
     return df.select(
         "timestamp",
         "record_type",

@@ -15,6 +15,7 @@ together, and a version without a record is never read.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -43,13 +44,15 @@ SYNC_OPERATION = "DDL_SYNC"
 DEFAULT_SCHEMA = "IMPORT"
 
 _last_run_id = 0
+_run_id_lock = threading.Lock()
 
 
 def new_run_id() -> int:
-    """Strictly increasing id that orders records sharing one timestamp."""
+    """Strictly increasing id that orders records sharing one timestamp (safe across threads)."""
     global _last_run_id
-    _last_run_id = max(_last_run_id + 1, time.time_ns())
-    return _last_run_id
+    with _run_id_lock:
+        _last_run_id = max(_last_run_id + 1, time.time_ns())
+        return _last_run_id
 
 
 def shared_work_dir(spark: SparkSession, name: str | None = None) -> str:
@@ -142,7 +145,7 @@ class LandingZone:
         path = f"{self.work_dir}/{name}"
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def control(self) -> DataFrame:
         base = self.spark.read.parquet(f"{self.data_dir}/ddl_control.parquet")
@@ -162,7 +165,8 @@ class LandingZone:
 
     def append_spec(self, spec: TableSpec) -> None:
         df = self.spark.createDataFrame([spec.to_row()], CONTROL_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._output("ddl_control"))
+        # One folder per record: concurrent writers never share a commit folder.
+        df.coalesce(1).write.parquet(self._output(f"ddl_control/{uuid.uuid4().hex}"))
 
     # ---- run log -----------------------------------------------------------
     def run_log(self) -> DataFrame:
@@ -174,7 +178,8 @@ class LandingZone:
     def append_run_record(self, timestamp: datetime, record_type: str, value: str, attrs: dict) -> dict:
         row = (timestamp, record_type, value, json.dumps(attrs, separators=(",", ":"), default=str))
         df = self.spark.createDataFrame([row], RUN_LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._output("run_events"))
+        # One folder per record: concurrent writers never share a commit folder.
+        df.coalesce(1).write.parquet(self._output(f"run_events/{uuid.uuid4().hex}"))
         return attrs
 
     def run_state(self, table: str, schema: str = DEFAULT_SCHEMA) -> tuple[int, TargetVersion]:

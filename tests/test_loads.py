@@ -100,3 +100,16 @@ def test_missing_landing_table_fails_alone(spark, sf_small):
         row = next(r for r in result if r["table_name"] == name)
         assert row["record_processed"] == 0 and row["last_landing_key"] is None
     assert os.path.isdir(sf_small)
+
+
+def test_concurrent_and_sequential_table_runs_agree(spark, sf_small):
+    from ledgerline.plans import fleet
+
+    one = fleet.load_all(zone_for(spark, sf_small, "seq"), AS_OF, max_workers=1)
+    many = fleet.load_all(zone_for(spark, sf_small, "par"), AS_OF, max_workers=8)
+    assert [r.row() for r in one] == [r.row() for r in many]
+    zone = zone_for(spark, sf_small, "par_sync")
+    statuses = [(r.table_name, r.status, r.new_columns) for r in fleet.sync_all(zone, AS_OF, max_workers=4)]
+    again = [(r.table_name, r.status, r.new_columns)
+             for r in fleet.sync_all(zone_for(spark, sf_small, "seq_sync"), AS_OF, max_workers=1)]
+    assert statuses == again
