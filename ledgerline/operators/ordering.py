@@ -31,6 +31,11 @@ def range_segments(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     checkpointed to the shared checkpoint folder: every consumer then sees the
     same ``_pid``, and the lineage is cut, even if executors are lost.
     """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            context.setCheckpointDir(configured)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     tagged = (
         df.repartitionByRange(_partitions(df), *sort_exprs)
