@@ -37,3 +37,23 @@ def test_idle_run_at_checkpoint_zero_logs_nothing(spark, sf_small):
     result = idle_run(zone, "member", datetime(2026, 4, 1), "IMPORT", 0, 0.0)
     assert result.status == "SUCCESS" and not result.logged
     assert zone.run_log().count() == spark.read.parquet(f"{sf_small}/run_events.parquet").count()
+
+
+def test_spec_rows_are_appended_and_old_rows_stay(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    zone = zone_for(spark, sf_small, "specs")
+    base = zone.control().count()
+    for table in ("member", "agreement", "benefit"):
+        schema_sync(zone, table, AS_OF)
+    assert zone.control().count() == base + 3
+    current = {r["table_name"]: r for r in zone.current_specs().collect()}
+    assert current["agreement"]["guard_column"] == "chgts"
+    assert current["member"]["guard_column"] is None
+    assert current["benefit"]["primary_keys"] == ["benefit_code"]
+    for table in ("member", "agreement", "benefit"):
+        assert current[table]["updated_at"] == AS_OF
+        names = [c["name"] for c in current[table]["columns"]]
+        assert names == sorted(names)
+    assert current["provider"]["updated_at"] is None
+    assert zone.control().where(F.col("table_name") == "member").count() == 3
