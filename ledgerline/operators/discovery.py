@@ -60,8 +60,12 @@ def discover_primary_key(landing: DataFrame) -> DataFrame:
     newest = keyed.groupBy("table_name").agg(
         F.max_by("record_metadata", F.struct("dw_created_date", "landing_key")).alias("_m")
     )
-    names = F.json_object_keys(F.get_json_object(F.col("_m"), "$.key"))
-    return newest.select("table_name", F.transform(names, lambda n: F.trim(n)).alias("primary_keys"))
+    names = F.transform(F.json_object_keys(F.get_json_object(F.col("_m"), "$.key")), lambda n: F.trim(n))
+    # An empty key would match every target row: it is an error, not a result.
+    checked = F.when(
+        F.size(names) > 0, names
+    ).otherwise(F.raise_error(F.concat(F.lit("message key has no fields in table "), F.col("table_name"))))
+    return newest.select("table_name", checked.alias("primary_keys"))
 
 
 def infer_types(fields: DataFrame, group_cols=("table_name",)) -> DataFrame:

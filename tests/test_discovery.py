@@ -70,3 +70,14 @@ def test_case_conflicts(spark):
     landing = _landing(spark, contents)
     rows = D.case_conflicts(payload_fields(landing)).collect()
     assert [(r["column_name"], r["spellings"], r["rows"]) for r in rows] == [("EMAIL", ["EMAIL", "Email", "email"], 3)]
+
+
+def test_empty_message_key_is_an_error(spark):
+    landing = _landing(
+        spark,
+        ['{"a":1}', '{"a":2}'],
+        keys=[{"id": 1}, {}],
+        days=[datetime(2024, 1, 1), datetime(2024, 1, 2)],
+    )
+    with pytest.raises(Exception):
+        D.discover_primary_key(landing).collect()
