@@ -57,15 +57,24 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _power_table(len(values) + 1, True)[starts])
 
 
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The column's texts as one array of bytes, and where each begins and ends in it; null texts are empty."""
+    column = pc.fill_null(column, "").cast(pa.large_string())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return range_hashes(_BYTE_VALUES[data], starts, ends)
+
+
 class Texts:
     """The texts of one slice: bytes, offsets and, for each word, its bounds, document and hash."""
 
     def __init__(self, column: pa.Array, separators: np.ndarray = WHITE_SPACE):
-        column = pc.fill_null(column, "").cast(pa.large_string())
-        _, offsets, data = column.buffers()
-        self.offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
-        self.data = (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8))[self.offsets[0] : self.offsets[-1]]
-        self.offsets = self.offsets - self.offsets[0]
+        self.data, self.offsets = text_bytes(column)
         inside = ~separators[self.data]
         first = np.zeros(len(self.data) + 1, bool)
         first[self.offsets] = True
@@ -86,7 +95,7 @@ class Texts:
         return np.repeat(np.arange(len(self.n_words)), self.n_words)
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return range_hashes(_BYTE_VALUES[self.data], starts, ends)
+        return byte_range_hashes(self.data, starts, ends)
 
     def word_hashes(self) -> np.ndarray:
         return self.byte_hashes(self.starts, self.ends)
@@ -103,6 +112,12 @@ class Texts:
         return np.arange(len(docs)) - np.repeat(before - self.word_offsets[:-1], n), docs
 
 
+def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``values[start:start + length]`` of each range, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
+
+
 def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each start."""
     return range_hashes(word_hashes, starts, starts + width)
