@@ -111,15 +111,20 @@ def failed(rules: tuple[str, ...]) -> Column:
     return F.col("failures").bitwiseAND(F.lit(mask(rules)).cast("long")) != 0
 
 
-def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row for each document: its id, the measurements and ``failures``, the bits of the rules it fails."""
+def measured(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row for each document: its id, as ``doc_id``, and the measurements of its text."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType), *(T.StructField(m, T.LongType()) for m in MEASURES)])
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return rows.mapInArrow(_measured, schema)
+
+
+def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The measurements of each document and ``failures``, the bits of the rules that it fails."""
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES.values())]
     total = bits[0]
     for b in bits[1:]:
         total = total.bitwiseOR(b)
-    return rows.mapInArrow(_measured, schema).withColumn("failures", total)
+    return measured(docs, id_column, text_column).withColumn("failures", total)
 
 
 def ablation(rows: DataFrame, policy: str = "v2") -> DataFrame:
