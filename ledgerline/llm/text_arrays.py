@@ -118,7 +118,7 @@ def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
-def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
     """A hash of the ``width`` words from each start."""
     return range_hashes(word_hashes, starts, starts + width)
 
