@@ -35,6 +35,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 REGISTERS = BANDS * BAND_ROWS
 
+#: Groups of elements, by hash, in which shared elements are counted to bound how far two bags can overlap.
+ELEMENT_GROUPS = 32
+
 #: All comparisons across the classes of a band are made once there are this few for each of its documents.
 PAIRS_PER_MEMBER = 4
 MOST_TURNS = 4
@@ -89,33 +92,36 @@ def shingle_bags(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([keys, whole]), np.concatenate([docs, short])
 
 
+def _sorted_bags(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles sorted by document and hash, their documents, and where each distinct one begins."""
+    keys, docs = shingle_bags(texts)
+    order = np.lexsort((keys, docs))
+    keys, docs = keys[order], docs[order]
+    return keys, docs, np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[: len(keys)])
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bands of each text with a word."""
     for batch in slices(batches):
         texts = Texts(batch.column("text"))
-        keys, docs = shingle_bags(texts)
+        keys, docs, begins = _sorted_bags(texts)
         n = batch.num_rows
-        order = np.lexsort((keys, docs))
-        keys, docs = keys[order], docs[order]
-        first = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[: len(keys)]
-        begins = np.flatnonzero(first)
-        weights = np.diff(np.append(begins, len(keys)))
-        registers = bag_signatures(docs[begins], keys[begins], weights, n)
+        registers = bag_signatures(docs[begins], keys[begins], np.diff(np.append(begins, len(keys))), n)
         bands = mix(window_hashes(registers.ravel(), np.arange(0, n * REGISTERS, BAND_ROWS), BAND_ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), n))
-        # The kth copy of a shingle is an element of its own, so overlaps of bags are those of sets.
-        copy = np.arange(len(keys)) - np.repeat(begins, weights)
-        elements = (mix(keys + copy.astype(np.uint64) * _GOLDEN) >> np.uint64(32)).astype(np.uint32).view(np.int32)
         has_words = texts.n_words > 0
-        offsets = np.append(0, np.cumsum(np.bincount(docs, minlength=n)))
-        band_offsets = np.append(0, np.cumsum(np.where(has_words, BANDS, 0)))
+        offsets = np.append(0, np.cumsum(np.where(has_words, BANDS, 0)))
         bands = bands.reshape(n, BANDS)[has_words].ravel()
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("node"),
-                pa.ListArray.from_arrays(pa.array(band_offsets, pa.int32()), pa.array(bands.view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(elements)),
-            ],
-            names=["node", "bands", "bag"],
-        )
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.view(np.int64)))], names=["node", "bands"])
+
+
+def _bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bag of each text; the kth copy of a shingle is an element of its own, so overlaps of bags are those of sets."""
+    for batch in slices(batches):
+        keys, docs, begins = _sorted_bags(Texts(batch.column("text")))
+        copy = np.arange(len(keys)) - np.repeat(begins, np.diff(np.append(begins, len(keys))))
+        elements = (mix(keys + copy.astype(np.uint64) * _GOLDEN) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        offsets = np.append(0, np.cumsum(np.bincount(docs, minlength=batch.num_rows)))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(elements))], names=["node", "bag"])
 
 
 def overlap(a: Column, b: Column) -> Column:
@@ -129,33 +135,42 @@ def text_node() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def _linked(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose bags overlap enough.  Only bags of candidates are moved, and one for all copies of a text."""
-    pairs = checkpointed(pairs)
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    bags = signed.select("node", "bag").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("bag").alias("bag"))
+def _linked(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs whose bags overlap enough."""
     both = pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
     alike = F.least(F.size("bag_a"), F.size("bag_b")) >= SIMILARITY * F.greatest(F.size("bag_a"), F.size("bag_b"))
     return checkpointed(both.filter(alike & (overlap(F.col("bag_a"), F.col("bag_b")) >= SIMILARITY)).select("a", "b"))
 
 
-def _shared_elements(nodes: DataFrame, signed: DataFrame) -> DataFrame:
-    """The size of each node's bag and how many of its elements stand in the bag of another of the nodes."""
-    bags = signed.select("node", "bag").join(nodes, "node", "left_semi").groupBy("node").agg(F.first("bag").alias("bag"))
+def _shared_elements(bags: DataFrame) -> DataFrame:
+    """The size of each bag and, by group, how many of its elements stand in another bag too."""
     elements = bags.select("node", F.explode("bag").alias("element")).groupBy("element").agg(F.min("node").alias("node"), F.max("node").alias("other"))
-    own = elements.filter("node = other").groupBy("node").agg(F.count("*").alias("n_own"))
-    return bags.select("node", F.size("bag").alias("size")).join(own, "node", "left").select("node", "size", (F.col("size") - F.coalesce("n_own", F.lit(0))).alias("n_shared"))
+    group = F.pmod("element", F.lit(ELEMENT_GROUPS))
+    shared = F.array(*[F.count_if((group == g) & ~F.col("own")).cast("int") for g in range(ELEMENT_GROUPS)])
+    own = elements.filter("node = other").select("node", "element", F.lit(True).alias("own"))
+    every = bags.select("node", F.explode("bag").alias("element")).join(own, ["node", "element"], "left").withColumn("own", F.coalesce("own", F.lit(False)))
+    return every.groupBy("node").agg(F.count("*").alias("size"), F.count_if(~F.col("own")).alias("n_shared"), shared.alias("shared"))
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two documents can be similar enough: in no group do their bags overlap by more than either shares."""
+    most = sum((F.least(F.col(f"{a}shared")[g], F.col(f"{b}shared")[g]) for g in range(1, ELEMENT_GROUPS)), F.least(F.col(f"{a}shared")[0], F.col(f"{b}shared")[0]))
+    needed = SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}size"))
+    in_all = F.least(F.col(f"{a}n_shared"), F.col(f"{b}n_shared"))  # cheap to test, so it comes first
+    return (in_all * (1 + SIMILARITY) >= needed) & (most * (1 + SIMILARITY) >= needed)
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """The texts that have a near-duplicate, as node and component; other texts are missing."""
-    schema = "node long, bands array<long>, bag array<int>"
-    signed = checkpointed(docs.select(text_node().alias("node"), F.col("text").cast("string").alias("text")).mapInArrow(_signed, schema))
-    banded = signed.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
+    texts = docs.select(text_node().alias("node"), F.col("text").cast("string").alias("text"))
+    signed = checkpointed(texts.mapInArrow(_signed, "node long, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands")))
+    banded = signed.select("node", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader <> last")
     members = checkpointed(banded.join(leaders.select("band", "leader"), "band"))
-    tested = members.filter("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _linked(tested, signed)
+    # Only candidates need their bags, and all copies of a text have one.
+    candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
+    bags = checkpointed(candidates.mapInArrow(_bagged, "node long, bag array<int>").groupBy("node").agg(F.first("bag").alias("bag")))
+    links = _linked(members.filter("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), bags)
     found = components(links)
     for turn in range(MOST_TURNS + 1):
         placed = members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -167,22 +182,20 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         # Bands without documents of different classes are done.
         members = placed.join(mixed.select("band"), "band", "left_semi")
         if not turn:
-            members = members.select("band", "node", "component").join(_shared_elements(members.select("node").distinct(), signed), "node")
-        members = checkpointed(members.select("band", "node", "component", "size", "n_shared"))
+            wanted = bags.join(members.select("node").distinct(), "node", "left_semi")
+            members = members.select("band", "node", "component").join(_shared_elements(wanted), "node")
+        members = checkpointed(members.select("band", "node", "component", "size", "n_shared", "shared"))
         last = across <= PAIRS_PER_MEMBER * n or turn == MOST_TURNS
-        # No two bags overlap by more than the elements that either shares with any text.
-        most = F.least("n_shared", "other_shared")
-        possible = most >= SIMILARITY * (F.col("size") + F.col("other_size") - most)
         if last:
-            others = members.toDF("other_band", "other", "other_component", "other_size", "other_shared")
-            pairs = members.join(others, (F.col("band") == F.col("other_band")) & (F.col("component") > F.col("other_component")) & possible)
+            others = members.toDF("other_band", "other", "other_component", "other_size", "other_n_shared", "other_shared")
+            pairs = members.join(others, (F.col("band") == F.col("other_band")) & (F.col("component") > F.col("other_component")) & _may_link("", "other_"))
         else:
             # The document with the fewest changes of its own links to most of the others.
             rank = F.col("n_shared") / F.col("size") + F.lit(turn * 0.02) * F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
-            chosen = members.groupBy("band").agg(F.max_by(F.struct("node", "component", "size", "n_shared"), F.struct(rank, "node")).alias("c"))
-            chosen = chosen.select("band", *[F.col(f"c.{c}").alias(o) for c, o in (("node", "other"), ("component", "other_component"), ("size", "other_size"), ("n_shared", "other_shared"))])
-            pairs = members.join(chosen, "band").filter((F.col("component") != F.col("other_component")) & possible)
-        links = links.unionByName(_linked(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct(), signed))
+            chosen = members.groupBy("band").agg(F.max_by(F.struct("node", "component", "size", "n_shared", "shared"), F.struct(rank, "node")).alias("c"))
+            chosen = chosen.select("band", *[F.col(f"c.{c}").alias(o) for c, o in (("node", "other"), ("component", "other_component"), ("size", "other_size"), ("n_shared", "other_n_shared"), ("shared", "other_shared"))])
+            pairs = members.join(chosen, "band").filter((F.col("component") != F.col("other_component")) & _may_link("", "other_"))
+        links = links.unionByName(_linked(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct(), bags))
         found = components(links)
         if last:
             break
