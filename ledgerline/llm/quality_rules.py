@@ -66,11 +66,13 @@ def _repeat_words(texts: Texts) -> np.ndarray:
 def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Per document, its lines that hold a word, and those among them that equal an earlier one."""
     n = len(texts.n_words)
+    if not len(texts.data):
+        return np.zeros(n, np.int64), np.zeros(n, np.int64)
     breaks = np.flatnonzero(texts.data == 10)
     starts = np.unique(np.concatenate([texts.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(texts.data)]
     ends = np.append(starts[1:], len(texts.data))
-    ends = ends - ((ends > starts) & (texts.data[ends - 1] == 10)) if len(ends) else ends
+    ends = ends - ((ends > starts) & (texts.data[ends - 1] == 10))
     words = np.searchsorted(texts.starts, ends) - np.searchsorted(texts.starts, starts)
     starts, ends = starts[words > 0], ends[words > 0]
     docs = np.searchsorted(texts.offsets, starts, side="right") - 1
