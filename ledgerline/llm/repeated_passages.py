@@ -88,15 +88,16 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def copied_windows(docs: DataFrame) -> DataFrame:
     """Runs of copied windows in each distinct text: node and an array of first word and number of windows."""
     texts = docs.select(text_node().alias("node"), F.col("text").cast("string").alias("text"))
-    index = checkpointed(texts.mapInArrow(_indexed, "node long, start int, windows int, anchor long, block long"))
+    # The index is built twice: hashing again is cheaper than keeping it.
+    index = texts.mapInArrow(_indexed, "node long, start int, windows int, anchor long, block long")
     counts = index.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.min(F.struct("node", "start", "windows")).alias("at"))
     kinds = counts.groupBy("anchor").agg(F.count("*").alias("n_kinds"), F.sum("n").alias("n_blocks")).filter("n_blocks > 1")
-    known = checkpointed(counts.join(kinds, "anchor").select("anchor", "block", "n", "n_kinds", "at"))
+    known = checkpointed(counts.join(kinds, "anchor").select("anchor", "block", (F.col("n") > 1).alias("repeated"), (F.col("n_kinds") > 1).alias("differs"), "at.*"))
 
-    whole = index.join(known.filter("n > 1").select("anchor", "block"), ["anchor", "block"], "left_semi").select("node", "start", "windows").distinct()
+    whole = index.join(known.filter("repeated").select("anchor", "block"), ["anchor", "block"], "left_semi").select("node", "start", "windows").distinct()
 
     # One block of each kind stands for all; a block that occurs once is its own.
-    edges = known.filter("n_kinds > 1").groupBy("at.node").agg(F.collect_list(F.struct("at.start", "at.windows", "anchor")).alias("listed"))
+    edges = known.filter("differs").groupBy("node").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("listed"))
     found = texts.join(edges, "node").mapInArrow(_windows, "node long, start int, anchor long, window long").distinct()
     found = checkpointed(found)
     twice = found.groupBy("anchor", "window").count().filter("count > 1").select("anchor", "window")
