@@ -7,9 +7,9 @@ words of its own.  A factor counts if it has at least WINDOW words.
 The reference is indexed in blocks.  Every window of WINDOW words has an anchor,
 the smallest hash among its short word groups, and neighbouring windows with one
 anchor are a block.  Equal windows have equal anchors, so a passage can only be
-copied from blocks under the same anchor, wherever they are stored.  Blocks that
-occur twice as a whole are inside a factor.  Where an anchor has different
-blocks, a factor begins or ends, and its windows are checked one by one.
+copied from blocks under the same anchor, wherever they are stored.  Where all
+blocks of an anchor are equal, they are inside a factor.  Where they differ, a
+factor begins or ends somewhere, and their windows are checked one by one.
 Neighbouring copied windows then join into the longest factors.
 
 Windows are judged on the texts as they come.  Null and short texts have no
@@ -90,18 +90,15 @@ def copied_windows(docs: DataFrame) -> DataFrame:
     texts = docs.select(text_node().alias("node"), F.col("text").cast("string").alias("text"))
     # The index is built twice: hashing again is cheaper than keeping it.
     index = texts.mapInArrow(_indexed, "node long, start int, windows int, anchor long, block long")
-    counts = index.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.min(F.struct("node", "start", "windows")).alias("at"))
-    kinds = counts.groupBy("anchor").agg(F.count("*").alias("n_kinds"), F.sum("n").alias("n_blocks")).filter("n_blocks > 1")
-    known = checkpointed(counts.join(kinds, "anchor").select("anchor", "block", (F.col("n") > 1).alias("repeated"), (F.col("n_kinds") > 1).alias("differs"), "at.*"))
+    anchors = index.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("block") != F.max("block")).alias("differs")).filter("n > 1")
+    shared = checkpointed(index.drop("block").join(anchors.select("anchor", "differs"), "anchor"))
 
-    whole = index.join(known.filter("repeated").select("anchor", "block"), ["anchor", "block"], "left_semi").select("node", "start", "windows").distinct()
-
-    # One block of each kind stands for all; a block that occurs once is its own.
-    edges = known.filter("differs").groupBy("node").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("listed"))
-    found = texts.join(edges, "node").mapInArrow(_windows, "node long, start int, anchor long, window long").distinct()
-    found = checkpointed(found)
+    whole = shared.filter("NOT differs").select("node", "start", "windows").distinct()
+    edges = shared.filter("differs").groupBy("node").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("listed"))
+    # Every copy of a text lists its windows, so a window that only copies share is found twice too.
+    found = checkpointed(texts.join(edges, "node").mapInArrow(_windows, "node long, start int, anchor long, window long"))
     twice = found.groupBy("anchor", "window").count().filter("count > 1").select("anchor", "window")
-    single = found.join(twice, ["anchor", "window"], "left_semi").select("node", "start", F.lit(1).alias("windows"))
+    single = found.join(twice, ["anchor", "window"], "left_semi").select("node", "start", F.lit(1).alias("windows")).distinct()
     return whole.unionByName(single).groupBy("node").agg(F.collect_list(F.struct("start", "windows")).alias("copied"))
 
 
