@@ -147,12 +147,16 @@ def is_placeholder_value(value: Column) -> Column:
     )
 
 
+INTEGER_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long")
+
+
 def typed_value(value: Column, data_type: str, keep_placeholder_text: bool = True) -> Column:
     """Cast a raw variant value to a column type.
 
     JSON null gives NULL.  The placeholder stays as text in string columns (so
     the merge can recognise it) and is NULL in every other type, because it
-    cannot be cast.  Any other value that cannot be cast fails the job.
+    cannot be cast.  Any other value that cannot be cast fails the job, and so
+    does a fraction in an integer column.
     """
     dt = data_type.strip().lower()
     if dt == "variant":
@@ -162,22 +166,27 @@ def typed_value(value: Column, data_type: str, keep_placeholder_text: bool = Tru
         if keep_placeholder_text:
             return text
         return F.when(text != F.lit(PLACEHOLDER), text)
-    return F.when(~is_placeholder_value(value), F.variant_get(value, "$", dt))
+    typed = F.variant_get(value, "$", dt)
+    if dt in INTEGER_TYPES:
+        number = F.try_variant_get(value, "$", "double")
+        lost = F.raise_error(F.concat(F.lit(f"a fraction does not fit a {dt} column: "), number.cast("string")))
+        typed = F.when(number != F.floor(number), lost.cast(dt)).otherwise(typed)
+    return F.when(~is_placeholder_value(value), typed)
 
 
 def value_kind(value: Column) -> Column:
     """JSON kind of a raw value: null, boolean, integer, decimal, string, object or array.
 
     ``decimal`` means a number written with a fraction or exponent.  The
-    variant encoding gives integers a ``BIGINT`` or ``DECIMAL(p,0)`` schema and
-    a written fraction a ``DECIMAL(p,s>0)`` or ``DOUBLE`` schema.
+    variant encoding gives integers a ``BIGINT`` schema, or ``DECIMAL(p,0)`` beyond
+    64 bits.  Smaller numbers with that schema were written as ``5.0``.
     """
     schema = F.schema_of_variant(value)
     return (
         F.when(F.is_variant_null(value), F.lit("null"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
         .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
+        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$") & exceeds_bigint(value), F.lit("integer"))
         .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema.startswith("OBJECT"), F.lit("object"))

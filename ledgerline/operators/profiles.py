@@ -37,8 +37,10 @@ def decoded_with_tombstones(landing: DataFrame, key_columns=()) -> DataFrame:
 
 def change_volume_by_hour(decoded: DataFrame) -> DataFrame:
     """Changes per table, arrival hour and operation; tombstones under operation 'tombstone'."""
+    # Subtracting keeps the wall clock: date_trunc would go through the session's time zone.
+    past = "make_dt_interval(0, 0, minute(dw_created_date), extract(SECOND FROM dw_created_date))"
     return decoded.groupBy(
-        "table_name", F.date_trunc("hour", "dw_created_date").cast("timestamp_ntz").alias("arrival_hour"), "operation"
+        "table_name", F.expr(f"dw_created_date - {past}").alias("arrival_hour"), "operation"
     ).agg(F.count(F.lit(1)).alias("changes"))
 
 
