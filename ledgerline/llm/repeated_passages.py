@@ -72,7 +72,8 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows of the listed blocks: node, first word, anchor and hash."""
-    for batch in slices(batches):
+    texts = (pa.RecordBatch.from_arrays([b.column("node"), b.column("row").field("text"), b.column("listed")], names=["node", "text", "listed"]) for b in batches)
+    for batch in slices(texts):
         texts = Texts(batch.column("text"))
         words = texts.word_hashes()
         listed = batch.column("listed")
@@ -85,18 +86,21 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "start", "anchor", "window"])
 
 
-def copied_windows(docs: DataFrame) -> DataFrame:
-    """Runs of copied windows in each distinct text: node and an array of first word and number of windows."""
-    texts = docs.select(text_node().alias("node"), F.col("text").cast("string").alias("text"))
+def copied_windows(placed: DataFrame) -> DataFrame:
+    """Runs of copied windows in each distinct text: node and an array of first word and number of windows.
+
+    ``placed`` has the node of each text and ``row``, a struct that holds the text.
+    """
     # The index is built twice: hashing again is cheaper than keeping it.
-    index = texts.mapInArrow(_indexed, "node long, start int, windows int, anchor long, block long")
+    index = placed.select("node", "row.text").mapInArrow(_indexed, "node long, start int, windows int, anchor long, block long")
     anchors = index.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("block") != F.max("block")).alias("differs")).filter("n > 1")
     shared = checkpointed(index.drop("block").join(anchors.select("anchor", "differs"), "anchor"))
 
     whole = shared.filter("NOT differs").select("node", "start", "windows").distinct()
     edges = shared.filter("differs").groupBy("node").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("listed"))
     # Every copy of a text lists its windows, so a window that only copies share is found twice too.
-    found = checkpointed(texts.join(edges, "node").mapInArrow(_windows, "node long, start int, anchor long, window long"))
+    # Whole rows go in, so that this join and the one that cuts the texts share one exchange of them.
+    found = placed.join(edges, "node").mapInArrow(_windows, "node long, start int, anchor long, window long")
     twice = found.groupBy("anchor", "window").count().filter("count > 1").select("anchor", "window")
     single = found.join(twice, ["anchor", "window"], "left_semi").select("node", "start", F.lit(1).alias("windows")).distinct()
     return whole.unionByName(single).groupBy("node").agg(F.collect_list(F.struct("start", "windows")).alias("copied"))
@@ -113,11 +117,12 @@ def factors(copied: list | None) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def parse_documents(docs: DataFrame, describe: Callable[[str, list[tuple[int, int]]], tuple], schema: T.StructType, carried: str = "doc_id") -> DataFrame:
-    """For each document, its ``carried`` column and what ``describe`` makes of its text and factors."""
-    node = "_node"
-    placed = docs.select(F.col(carried), F.col("text").cast("string").alias("_text"), text_node().alias(node))
-    joined = placed.join(copied_windows(docs).withColumnRenamed("node", node), node, "left")
+def parse_documents(docs: DataFrame, describe: Callable[[str, list[tuple[int, int]]], tuple], schema: T.StructType, whole_rows: bool = False) -> DataFrame:
+    """For each document, its doc_id or whole ``row`` and what ``describe`` makes of its text and factors."""
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    placed = docs.select(text_node().alias("node"), F.struct(*(docs.columns if whole_rows else ["doc_id", "text"])).alias("row"))
+    carried = "row" if whole_rows else "doc_id"
+    joined = placed.join(copied_windows(placed), "node", "left").select("row" if whole_rows else "row.doc_id", F.col("row.text").alias("_text"), "copied")
     names = [carried, *schema.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +131,7 @@ def parse_documents(docs: DataFrame, describe: Callable[[str, list[tuple[int, in
             columns = pd.DataFrame(rows, columns=schema.names)
             yield pa.RecordBatch.from_arrays([batch.column(carried), *(pa.array(columns[c].tolist()) for c in schema.names)], names=names)
 
-    return joined.select(carried, "_text", "copied").mapInArrow(run, T.StructType([docs.schema[carried], *schema.fields]))
+    return joined.mapInArrow(run, T.StructType([joined.schema[carried], *schema.fields]))
 
 
 _SPACES = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
@@ -149,8 +154,7 @@ def _digest(text: str, copied: list[tuple[int, int]]) -> tuple:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """All documents without their factors; a text that loses words is its other words joined by spaces."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    new = parse_documents(rows, lambda t, c: (" ".join(kept_words(t, c)[1]) if c else None,), T.StructType([T.StructField("changed", T.StringType())]), "row")
+    new = parse_documents(docs, lambda t, c: (" ".join(kept_words(t, c)[1]) if c else None,), T.StructType([T.StructField("changed", T.StringType())]), whole_rows=True)
     columns = {"text": F.coalesce("changed", "row.text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(F.col("changed").isNull(), F.col("row.n_chars")).otherwise(F.length("changed")).cast(docs.schema["n_chars"].dataType)
