@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a new temporary folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-"))
+    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and reads it back from the session's checkpoint folder.
 
-    Lost executors then cost a re-read at most.  A session without such a
-    folder gets a new temporary one, which suits a single machine only.
+    Lost executors then cost a re-read at most.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-"))
+    shared_folder(df.sparkSession)
     return df.checkpoint()
