@@ -6,7 +6,6 @@ a DataFrame; all but the last return the columns of the documents table.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_rules import filter_documents
 from ledgerline.llm.repeated_passages import remove_repeated_passages
 from ledgerline.llm.rule_ensemble import keep_good_documents
+from ledgerline.llm.storage import shared_folder
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the documents table; each result is written to the session's shared folder and read again."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="run-")
-    folder = f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex[:12]}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}.parquet"
