@@ -71,7 +71,7 @@ def typed_projection(spark: SparkSession, data_dir: str, table: str = "member")
     """Each change's content projected onto the spec's typed columns."""
     spec = LandingZone.reader(spark, data_dir).spec(table)
     df = decoded_changes(landing_of(spark, data_dir, table), spec)
-    return df.select("landing_key", *[n for n, _ in spec.target_columns])
+    return df.select("_change.landing_key", *[n for n, _ in spec.target_columns])
 
 
 def discovery_window(spark: SparkSession, data_dir: str, table: str = "member", as_of: datetime = AS_OF) -> DataFrame:

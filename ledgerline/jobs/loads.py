@@ -159,13 +159,17 @@ def table_spec_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     )
 
 
-def cdc_bootstrap(spark: SparkSession, data_dir: str, table: str = "benefit", as_of: datetime = AS_OF) -> DataFrame:
-    """First load of a table without spec or target: discover, create, load the whole log."""
+def cdc_bootstrap(spark: SparkSession, data_dir: str, table: str = "benefit", as_of: datetime = AS_OF,
+                  keys: tuple[str, ...] = ("benefit_code",)) -> DataFrame:
+    """First load of a table without spec or target: discover, create, load the whole log.
+
+    ``keys`` names the key columns of the empty result when there is nothing to discover.
+    """
     zone = zone_for(spark, data_dir, "bootstrap")
     result = incremental_load(zone, table, as_of)
     spec = zone.spec(table)
     if spec is None or result.target_path is None:
-        ddl = ", ".join([f"`{table}_key` string", "dw_created_date timestamp_ntz", "dw_updated_date timestamp_ntz",
+        ddl = ", ".join([*[f"`{k}` string" for k in keys], "dw_created_date timestamp_ntz", "dw_updated_date timestamp_ntz",
                          "dw_deleted_date timestamp_ntz", "is_deleted boolean", "record_change_flag string"])
         return spark.createDataFrame([], ddl)
     return zone.target(table).select(*spec.primary_keys, "dw_created_date", "dw_updated_date", "dw_deleted_date",

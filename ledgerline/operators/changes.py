@@ -95,7 +95,7 @@ class BatchProfile:
     high_key: int | None
     last_arrival: datetime | None
     flagged: frozenset[str]
-    text_bytes: int = 0  # bytes of envelope text: an upper bound for the compacted batch's payload
+    typed_bytes: int = 0  # upper bound for the batch's rows once typed
     case_variants: frozenset[str] | None = None  # columns known to need the any-case lookup; None: all
 
 
@@ -120,14 +120,20 @@ def _profile_aggs(payload_columns) -> list[Column]:
     ]
 
 
+#: Most bytes that a typed row takes for a column besides its text: slot, padding and NULL bit.
+COLUMN_BYTES = 24
+
+
 def _profile_of(row, payload_columns) -> BatchProfile:
     names = [name for name, _ in payload_columns]
     flagged = frozenset(n.upper() for i, n in enumerate(names) if row[f"_f{i}"])
-    return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged, int(row["_bytes"] or 0))
+    # A short text still fills every column of a wide spec; eight more hold keys and envelope fields.
+    typed_bytes = int(row["_bytes"] or 0) + int(row["_n"]) * COLUMN_BYTES * (len(names) + 8)
+    return BatchProfile(int(row["_n"]), row["_hi"], row["_last"], flagged, typed_bytes)
 
 
 def batch_profile(landing: DataFrame, payload_columns) -> BatchProfile:
-    """Row count, largest landing key, latest arrival, text size and flagged payload columns in one pass.
+    """Row count, largest landing key, latest arrival, typed size and flagged payload columns in one pass.
 
     A column is flagged when it holds the not-sent placeholder anywhere in the
     batch.  Only rows whose text contains the placeholder are parsed.

@@ -41,6 +41,11 @@ def discovery_window(landing: DataFrame, mode: str | None, as_of: datetime) -> D
     return landing.where(F.col("dw_created_date") >= F.lit(start).cast("timestamp_ntz"))
 
 
+def has_keyed_row(landing: DataFrame) -> bool:
+    """Whether any row carries a message key; reading stops at the first one."""
+    return not landing.where(E.has_message_key(F.parse_json(F.col("record_metadata")))).isEmpty()
+
+
 def keyed_count(landing: DataFrame) -> DataFrame:
     """Rows carrying a message key, and all rows, per landing table (tombstones included)."""
     meta = F.parse_json(F.col("record_metadata"))

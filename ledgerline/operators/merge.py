@@ -40,7 +40,7 @@ ACTION_FLAGS = ("_inserted", "_updated", "_deleted")
 
 def newest_first_order() -> Column:
     """Ordering value whose maximum is the newest change (NULL fields sort lowest)."""
-    return F.struct("source_ts_ms", "lsn", "landing_key")
+    return F.struct("_change.source_ts_ms", "_change.lsn", "_change.landing_key")
 
 
 def is_upsert(op: Column) -> Column:
@@ -88,11 +88,11 @@ def compact_batch(changes: DataFrame, plan: MergePlan) -> DataFrame:
     ``changes`` holds decoded, typed, non-tombstone changes.
     """
     order = newest_first_order()
-    op = F.col("operation")
+    op = F.col("_change.operation")
     upsert_order = F.when(is_upsert(op), order)
     plain = [name for name, _ in plan.spec.payload_columns if not plan.is_flagged(name)]
     aggs = [
-        F.max_by(F.struct(op.alias("op"), F.col("record_created_date").alias("rcd")), order).alias("_n"),
+        F.max_by(F.struct(op.alias("op"), F.col("_change.record_created_date").alias("rcd")), order).alias("_n"),
         F.max_by(
             F.struct(op.alias("op"), *[_quoted(c) for c in plain]) if plain else F.struct(op.alias("op")),
             upsert_order,

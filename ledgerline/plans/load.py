@@ -81,7 +81,7 @@ def merge_plan(landing_batch: DataFrame, spec: TableSpec) -> MergePlan:
     return MergePlan(spec, flagged_columns(landing_batch, spec.payload_columns))
 
 
-# Largest batch, in bytes of envelope text, whose compacted form is broadcast to the target scan.
+# Largest batch, in bytes of typed rows, whose compacted form is broadcast to the target scan.
 DEFAULT_BROADCAST_BATCH_BYTES = 256 * 1024 * 1024
 BROADCAST_BATCH_CONF = "spark.ledgerline.broadcastBatchBytes"
 
@@ -96,8 +96,8 @@ def merged_target(zone: LandingZone, table: str, landing_batch: DataFrame, targe
                   materialize: bool = True) -> DataFrame:
     """The merged target (with action flags) for one batch of landing rows.
 
-    When the batch's measured text size is within the broadcast limit, the
-    compacted batch (never larger than its text) is broadcast and the target
+    When the bound on the batch's typed rows is within the broadcast limit, the
+    compacted batch (at most one row per change) is broadcast and the target
     is not shuffled; otherwise both sides are shuffled by key.  Callers whose
     batch is already persisted pass ``materialize=False`` to skip writing the
     compacted batch.
@@ -124,7 +124,7 @@ def write_version(zone: LandingZone, table: str, merged: DataFrame, run_id: int)
     return TargetVersion(path, columns_of(rows)), counts
 
 
-def _success_attrs(table, schema, counts, last_key, version: TargetVersion, run_id, started) -> dict:
+def success_attrs(table, schema, counts, last_key, version: TargetVersion, run_id, started) -> dict:
     return {
         "table_name": table,
         "schema": schema,
@@ -141,6 +141,19 @@ def _success_attrs(table, schema, counts, last_key, version: TargetVersion, run_
     }
 
 
+def failure_attrs(table: str, schema: str, error: Exception) -> dict:
+    return {
+        "table_name": table,
+        "schema": schema,
+        "operation": LOAD_OPERATION,
+        "error": f"{type(error).__name__}: {error}",
+        "record_processed": 0,
+        "insert_count": 0,
+        "update_count": 0,
+        "delete_count": 0,
+    }
+
+
 def incremental_load(
     zone: LandingZone,
     table: str,
@@ -171,6 +184,8 @@ def incremental_load(
         if spec is None:
             # First sight of the table: discover it, then load its whole log onto a new target.
             sync = schema_sync(zone, table, as_of, mode=bootstrap_mode, schema=schema)
+            if sync.status == FAILED:
+                raise RuntimeError(f"schema sync failed: {sync.error}")
             spec = sync.spec if sync.status == SUCCESS else None
             if spec is None:
                 return LoadResult(table, SKIPPED, last_landing_key=checkpoint, error=sync.error)
@@ -191,31 +206,17 @@ def incremental_load(
         if not path_exists(zone.spark, version.path):
             version = create_empty_target(zone, spec, run_id)
         merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged,
-                               profile.text_bytes, profile.case_variants)
+                               profile.typed_bytes, profile.case_variants)
         new_version, counts = write_version(zone, table, merged, run_id)
         if before_publish is not None:
             before_publish(new_version)
         zone.append_run_record(
-            as_of, INFO, SUCCESS, _success_attrs(table, schema, counts, high, new_version, run_id, started)
+            as_of, INFO, SUCCESS, success_attrs(table, schema, counts, high, new_version, run_id, started)
         )
         return LoadResult(table, SUCCESS, counts["insert_count"], counts["update_count"],
                           counts["delete_count"], high, new_version.path, logged=True)
     except Exception as exc:
-        zone.append_run_record(
-            as_of,
-            ERROR,
-            FAILED,
-            {
-                "table_name": table,
-                "schema": schema,
-                "operation": LOAD_OPERATION,
-                "error": f"{type(exc).__name__}: {exc}",
-                "record_processed": 0,
-                "insert_count": 0,
-                "update_count": 0,
-                "delete_count": 0,
-            },
-        )
+        zone.append_run_record(as_of, ERROR, FAILED, failure_attrs(table, schema, exc))
         raise
 
 
@@ -227,7 +228,7 @@ def idle_run(zone: LandingZone, table: str, as_of: datetime, schema: str, checkp
     version = version or zone.target_version(table, schema)
     run_id = new_run_id()
     zero = {"insert_count": 0, "update_count": 0, "delete_count": 0}
-    attrs = _success_attrs(table, schema, zero, checkpoint, version, run_id, started)
+    attrs = success_attrs(table, schema, zero, checkpoint, version, run_id, started)
     zone.append_run_record(as_of, INFO, SUCCESS, attrs)
     return LoadResult(table, SUCCESS, last_landing_key=checkpoint, target_path=version.path, logged=True)
 

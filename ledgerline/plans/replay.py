@@ -46,7 +46,7 @@ def replay_by_day(
             & (F.col("dw_created_date") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
         )
         merged = merged_target(zone, table, batch, version.read(zone.spark), spec, hi, profile.flagged,
-                               profile.text_bytes, materialize=False)
+                               profile.typed_bytes, materialize=False)
         version, _ = write_version(zone, table, merged, f"day-{d.isoformat()}-{new_run_id()}")
     return version
 

@@ -73,8 +73,7 @@ def schema_sync(
     spec = zone.spec(table)
     first_time = spec is None
 
-    keyed = D.keyed_count(landing).first()
-    if keyed is None or keyed["keyed_rows"] == 0:
+    if not D.has_keyed_row(landing):
         return SyncResult(table, SKIPPED, spec=spec)
 
     if first_time:

@@ -15,24 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import envelope as E
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the cluster has cores.
-
-    JSON parsing is the costly step, and a log stored as a few large row
-    groups would otherwise be parsed by a few tasks.  A log stored as many
-    files already has enough splits and is left alone, so no shuffle is added
-    at scale.  Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 def read_landing(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     """One landing table as envelope rows with a common ``landing_key`` column."""
-    df = spread_scan(spark.read.parquet(path))
-    return df.select(
+    return spark.read.parquet(path).select(
         F.lit(table_name).alias("table_name"),
         F.col(f"{table_name}_landing_key").alias("landing_key"),
         "record_metadata",
@@ -41,6 +27,10 @@ def read_landing(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     )
 
 
+#: Envelope fields that order and classify changes.
+CHANGE_FIELDS = ("operation", "source_ts_ms", "lsn", "landing_key", "record_created_date")
+
+
 def landing_scan(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Union of several landing tables with validated envelope texts.
 
@@ -81,6 +71,9 @@ def decode(
     Tombstones are dropped unless asked for.  Each key part is looked up on its
     own; with ``combine_null_keys`` a composite key with any NULL part becomes
     all NULL, so every unresolvable key falls into one NULL key.
+
+    The struct ``_change`` repeats the envelope fields.  Key and payload columns
+    may have the names of those fields and then replace the plain columns.
     """
     df = with_envelope(landing)
     if not keep_tombstones:
@@ -94,6 +87,7 @@ def decode(
             "record_created_date": E.record_created_date(meta),
         }
     )
+    df = df.withColumn("_change", F.struct(*CHANGE_FIELDS))
     if key_columns:
         parts = {name: E.key_part(meta, content, name, typ) for name, typ in key_columns}
         df = df.withColumns(parts)

@@ -37,6 +37,9 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
+#: Appended control records carry a rising id, since several can share one time.
+APPENDED_CONTROL_SCHEMA = T.StructType([*CONTROL_SCHEMA.fields, T.StructField("record_id", T.LongType())])
+
 INFO, ERROR = "INFO", "ERROR"
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 LOAD_OPERATION = "STREAMS_PROCESSOR"
@@ -149,13 +152,13 @@ class LandingZone:
 
     def control(self) -> DataFrame:
         base = self.spark.read.parquet(f"{self.data_dir}/ddl_control.parquet")
-        base = base.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
-        extra = self._appended("ddl_control", CONTROL_SCHEMA)
+        base = base.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields], F.lit(0).cast("bigint").alias("record_id"))
+        extra = self._appended("ddl_control", APPENDED_CONTROL_SCHEMA)
         return base if extra is None else base.unionByName(extra)
 
     def current_specs(self) -> DataFrame:
-        """The newest control record per table, by ``coalesce(updated_at, created_at)``."""
-        stamp = F.coalesce(F.col("updated_at"), F.col("created_at"))
+        """The newest control record per table, by ``coalesce(updated_at, created_at)``, then by order of appending."""
+        stamp = F.struct(F.coalesce(F.col("updated_at"), F.col("created_at")), "record_id")
         newest = F.max_by(F.struct(*CONTROL_SCHEMA.fieldNames()), stamp)
         return self.control().groupBy("table_name").agg(newest.alias("_s")).select("_s.*")
 
@@ -164,7 +167,7 @@ class LandingZone:
         return TableSpec.from_row(rows[0]) if rows else None
 
     def append_spec(self, spec: TableSpec) -> None:
-        df = self.spark.createDataFrame([spec.to_row()], CONTROL_SCHEMA)
+        df = self.spark.createDataFrame([(*spec.to_row(), new_run_id())], APPENDED_CONTROL_SCHEMA)
         # One folder per record: concurrent writers never share a commit folder.
         df.coalesce(1).write.parquet(self._output(f"ddl_control/{uuid.uuid4().hex}"))
 

@@ -162,3 +162,18 @@ def test_broadcast_join_gives_the_same_rows(spark, tmp_path_factory, merged):
     plan = MergePlan(SPEC, flagged_columns(landing, SPEC.payload_columns))
     broadcast = merge(decoded_changes(landing, SPEC), target, plan, AS_OF, broadcast_batch=True)
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, merged))
+
+
+def test_payload_columns_named_like_envelope_fields(spark):
+    names = ("landing_key", "lsn", "operation", "record_created_date", "source_ts_ms")
+    spec = TableSpec("wires", ("id",), (("id", "bigint"), *((n, "string") for n in names)))
+    changes = [(1, 1, "c", "first"), (2, 1, "u", "second"), (3, 2, "c", "third"), (4, 2, "d", "fourth")]
+    rows = [
+        ("wires", n, json.dumps({"key": {"id": i}, "headers": {"__op": op, "__source_ts_ms": n, "__lsn": n}, "CreateTime": RECORD_MS}), json.dumps(dict.fromkeys(names, text)), AS_OF)
+        for n, i, op, text in changes
+    ]
+    landing = spark.createDataFrame(rows, "table_name string, landing_key bigint, record_metadata string, record_content string, dw_created_date timestamp_ntz")
+    target = spark.createDataFrame([], "id bigint, operation string")
+    merged = merge(decoded_changes(landing, spec), target, MergePlan(spec, frozenset()), AS_OF).collect()
+    found = sorted((r["id"], *(r[n] for n in names), r["is_deleted"], r["record_change_flag"]) for r in merged)
+    assert found == [(1, *["second"] * 5, False, "u"), (2, *["third"] * 5, True, "d")]

@@ -49,3 +49,7 @@ def test_rank_plan_has_no_single_key_window(spark, sf_small):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "Window" in text
     assert "_pid" in text
+
+
+def test_landing_reads_are_not_shuffled(spark, sf_small):
+    assert "Exchange" not in plan_text(LandingZone.reader(spark, sf_small).landing("member"))

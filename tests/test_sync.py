@@ -57,3 +57,10 @@ def test_spec_rows_are_appended_and_old_rows_stay(spark, sf_small):
         assert names == sorted(names)
     assert current["provider"]["updated_at"] is None
     assert zone.control().where(F.col("table_name") == "member").count() == 3
+
+
+def test_later_of_two_syncs_at_one_time_wins(spark, sf_small):
+    zone = zone_for(spark, sf_small, "tie")
+    for mode in (None, "FULL"):
+        latest = schema_sync(zone, "benefit", AS_OF, mode=mode)
+        assert zone.spec("benefit").columns == tuple(sorted(latest.spec.columns))
