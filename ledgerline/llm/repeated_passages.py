@@ -22,11 +22,11 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerline.llm.near_duplicates import text_node
 from ledgerline.llm.storage import checkpointed
@@ -124,12 +124,14 @@ def parse_documents(docs: DataFrame, describe: Callable[[str, list[tuple[int, in
     carried = "row" if whole_rows else "doc_id"
     joined = placed.join(copied_windows(placed), "node", "left").select("row" if whole_rows else "row.doc_id", F.col("row.text").alias("_text"), "copied")
     names = [carried, *schema.names]
+    kinds = to_arrow_schema(schema).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             rows = [describe(t or "", factors(c)) for t, c in zip(batch.column("_text").to_pylist(), batch.column("copied").to_pylist(), strict=True)]
-            columns = pd.DataFrame(rows, columns=schema.names)
-            yield pa.RecordBatch.from_arrays([batch.column(carried), *(pa.array(columns[c].tolist()) for c in schema.names)], names=names)
+            # Typed, since a slice without any changed text holds only nulls.
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(carried), *columns], names=names)
 
     return joined.mapInArrow(run, T.StructType([joined.schema[carried], *schema.fields]))
 

@@ -126,6 +126,20 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.remove_repeated_passages(table(spark)).columns == table(spark).columns
 
 
+def test_slices_with_and_without_repeated_passages(spark):
+    # Each text is longer than a slice, so some slices hold no changed text.
+    long = [(i, " ".join(f"{i}-{j}" for j in range(150_000))) for i in range(4)]
+    passage = " ".join(f"shared{j}" for j in range(40))
+    rows = [(i, f"{t} {passage}" if i > 1 else t) for i, t in long]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = repeated_passages.remove_repeated_passages(table(spark, rows)).select("doc_id", "text").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sorted(map(tuple, found)) == long
+
+
 def test_license_notices(spark):
     texts = [(1, "Released under the MIT-License. under THE mit license"), (2, "the Apache Licence, Version 2.0"), (3, "CC BY-NC 4.0"), (4, None), (5, "apache license version 3")]
     found = rows_of(license_scan.scan_licenses(table(spark, texts)), "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels")
