@@ -19,9 +19,9 @@ AS_OF = datetime(2026, 4, 1)
 LANDING_TABLES = ("member", "agreement", "benefit")
 
 
-def zone_for(spark: SparkSession, data_dir: str, name: str = "zone") -> LandingZone:
-    """A landing zone reading ``data_dir`` and writing to a fresh shared folder."""
-    return LandingZone(spark, data_dir, shared_work_dir(spark, name))
+def zone_for(spark: SparkSession, data_dir: str, name: str = "zone", work_dir: str | None = None) -> LandingZone:
+    """A landing zone reading ``data_dir`` and continuing in ``work_dir``, by default a fresh shared folder."""
+    return LandingZone(spark, data_dir, work_dir or shared_work_dir(spark, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

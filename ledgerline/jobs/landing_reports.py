@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,6 +153,21 @@ def replication_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.replication_lag_quantiles(decode(all_landing(spark, data_dir)))
 
 
+def replication_lag_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replication lag of every key of each landing table, to see whether one producer lags."""
+    zone = LandingZone.reader(spark, data_dir)
+    frames = []
+    for table in LANDING_TABLES:
+        keys = key_columns_of(zone, table)
+        frames.append(P.replication_lag_by_key(decode(zone.landing(table), keys), keys))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fields that appeared or went quiet, per landing table and day."""
+    return P.schema_drift(all_landing(spark, data_dir))
+
+
 def _keyed_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded non-tombstone changes of every landing table with ``key_text``."""
     zone = LandingZone.reader(spark, data_dir)

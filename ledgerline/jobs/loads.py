@@ -1,8 +1,12 @@
-"""Jobs that load, sync and replay tables, writing to a fresh shared folder."""
+"""Jobs that load, sync and replay tables.
+
+They write to a fresh shared folder; jobs that take a ``work_dir`` continue from
+the targets, specs and run log that earlier runs left there.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +14,21 @@ from pyspark.sql import functions as F
 from ledgerline.jobs.common import AS_OF, LANDING_TABLES, ordered_target, zone_for
 from ledgerline.operators import discovery as D
 from ledgerline.operators.changes import payload_fields
+from ledgerline.operators.profiles import orphans
+from ledgerline.operators.runlog_reports import checkpoints_of, load_health
 from ledgerline.plans import fleet
 from ledgerline.plans.load import incremental_load, results_frame
 from ledgerline.plans.replay import replay_by_day
 from ledgerline.plans.sync import evolve_target, schema_sync as sync_table, spec_columns_frame
 from ledgerline.sources.zone import (
     DEFAULT_SCHEMA,
+    SUCCESS,
     LandingZone,
     TargetVersion,
     attr,
     attributes,
     checkpoint_value,
+    shared_work_dir,
 )
 
 def _target_report(zone: LandingZone, table: str) -> DataFrame:
@@ -50,9 +58,10 @@ def _appended_records(zone: LandingZone) -> DataFrame:
     )
 
 
-def cdc_incremental_load(spark: SparkSession, data_dir: str, table: str = "member", as_of: datetime = AS_OF) -> DataFrame:
+def cdc_incremental_load(spark: SparkSession, data_dir: str, table: str = "member", as_of: datetime = AS_OF,
+                         work_dir: str | None = None) -> DataFrame:
     """Checkpointed load of one table; returns the published target."""
-    zone = zone_for(spark, data_dir, "load")
+    zone = zone_for(spark, data_dir, "load", work_dir)
     incremental_load(zone, table, as_of)
     return _target_report(zone, table)
 
@@ -200,6 +209,67 @@ def sync_then_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
     return fleet.sync_then_load_frame(spark, fleet.sync_then_load(zone, as_of, groups=groups))
 
 
+#: Starts of the scheduled runs around the close of the bundled landing window.
+NIGHTS = tuple(datetime(2026, 3, 29, 1) + timedelta(days=n) for n in range(5))
+
+
+def nightly_sync_and_load(spark: SparkSession, data_dir: str, starts=NIGHTS, groups=("members",),
+                          work_dir: str | None = None) -> DataFrame:
+    """Scheduled syncs and loads, each seeing what had arrived by its start and continuing from the one before."""
+    work_dir = work_dir or shared_work_dir(spark, "nightly")
+    rows = []
+    for start in starts:
+        zone = LandingZone(spark, data_dir, work_dir, arrived_before=start)
+        for result in fleet.sync_then_load(zone, start, groups, mode="full"):
+            load, added = result.load, result.sync.new_columns if result.sync.status == SUCCESS else 0
+            counts = (load.status, load.insert_count, load.update_count, load.delete_count, load.last_landing_key) if load else (None,) * 5
+            rows.append((start, result.sync.table_name, result.sync.status, added, *counts))
+    return spark.createDataFrame(
+        rows,
+        "run_time timestamp_ntz, table_name string, sync_status string, new_columns bigint, load_status string, "
+        "insert_count bigint, update_count bigint, delete_count bigint, last_landing_key bigint",
+    )
+
+
+def load_health_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, work_dir: str | None = None) -> DataFrame:
+    """Loads every grouped table, then reports each one's health from the log the loads appended to."""
+    zone = zone_for(spark, data_dir, "health", work_dir)
+    fleet.load_all(zone, as_of)
+    tables = zone.group_tables()
+    checkpoints = checkpoints_of(zone.run_log(), tables)
+    rows = []
+    for table in tables:
+        pending = None
+        if zone.has_landing(table):
+            pending = zone.landing(table).where(F.col("landing_key") > F.lit(checkpoints[table])).count()
+        rows.append((table, checkpoints[table], pending))
+    places = spark.createDataFrame(rows, "table_name string, checkpoint bigint, pending_rows bigint")
+    return load_health(zone.run_log(), places).join(places, "table_name")
+
+
+def run_log_compaction(spark: SparkSession, data_dir: str, tables=("member", "agreement"), as_of: datetime = AS_OF,
+                       work_dir: str | None = None) -> DataFrame:
+    """Loads the tables twice, rewrites the run log into few files and returns it as readers then see it."""
+    zone = zone_for(spark, data_dir, "log", work_dir)
+    for table in (*tables, *tables):
+        incremental_load(zone, table, as_of)
+    zone.compact_run_log()
+    key = attr("last_landing_key", "decimal(38,6)").cast("bigint")
+    counts = [attr(c, "decimal(38,6)").cast("bigint").alias(c) for c in ("record_processed", "insert_count", "update_count", "delete_count")]
+    return zone.run_log().withColumn("_attrs", attributes()).select(
+        "timestamp", "record_type", "value", *[attr(c).alias(c) for c in ("table_name", "schema", "operation")],
+        *counts, key.alias("last_landing_key"),
+    )
+
+
+def orphan_agreements(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Live agreements whose member is missing or deleted once both tables are loaded."""
+    zone = zone_for(spark, data_dir, "orphans")
+    for table in ("member", "agreement"):
+        incremental_load(zone, table, as_of)
+    return orphans(zone.target("agreement"), zone.target("member"), list(zone.spec("agreement").primary_keys), "member_id")
+
+
 def retry_failed_loads(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rerun the load of every landing table whose latest load record failed."""
     zone = zone_for(spark, data_dir, "retry")

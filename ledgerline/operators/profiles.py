@@ -56,6 +56,26 @@ def replication_lag_quantiles(decoded: DataFrame) -> DataFrame:
     )
 
 
+def replication_lag_by_key(decoded: DataFrame, key_columns) -> DataFrame:
+    """Approximate lag quantiles (ms) for every key of one table with one or two key parts.
+
+    Changes without a complete key form one group.  Quantile sketches are merged
+    after a partial aggregation, so a key with very many changes costs one row per task.
+    """
+    parts = [F.col(name).cast("string") for name, _ in key_columns] + [F.lit(None).cast("string")] * 2
+    lag = (E.epoch_millis_of_ntz(F.col("dw_created_date")) - F.col("_change.source_ts_ms")).cast("bigint")
+    rows = decoded.where(F.col("_change.source_ts_ms").isNotNull()).select(
+        "table_name", parts[0].alias("key_1"), parts[1].alias("key_2"), lag.alias("lag_ms")
+    )
+    return rows.groupBy("table_name", "key_1", "key_2").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.percentile_approx("lag_ms", 0.5, QUANTILE_ACCURACY).alias("p50_ms"),
+        F.percentile_approx("lag_ms", 0.95, QUANTILE_ACCURACY).alias("p95_ms"),
+        F.percentile_approx("lag_ms", 0.99, QUANTILE_ACCURACY).alias("p99_ms"),
+        F.max("lag_ms").alias("max_ms"),
+    )
+
+
 def approx_distinct_keys_per_day(keyed: DataFrame) -> DataFrame:
     """Changes and estimated distinct keys per table and arrival day (``key_text`` column required)."""
     df = keyed.where(F.col("key_text").isNotNull())
@@ -187,6 +207,19 @@ def field_presence_profile(landing: DataFrame) -> DataFrame:
     )
 
 
+def schema_drift(landing: DataFrame) -> DataFrame:
+    """Payload fields first carried after their table's first day ('appeared') or last carried before its last ('quiet')."""
+    day = F.to_date("dw_created_date")
+    fields = payload_fields(landing).groupBy("table_name", "field").agg(
+        F.count(F.lit(1)).alias("carried_rows"), F.min(day).alias("_first"), F.max(day).alias("_last")
+    )
+    table = Window.partitionBy("table_name")  # one row per field by now
+    appeared = F.when(F.col("_first") > F.min("_first").over(table), F.struct(F.col("_first").alias("day"), F.lit("appeared").alias("change")))
+    quiet = F.when(F.col("_last") < F.max("_last").over(table), F.struct(F.col("_last").alias("day"), F.lit("quiet").alias("change")))
+    events = fields.withColumn("_events", F.array_compact(F.array(appeared, quiet)))
+    return events.select("table_name", F.inline("_events"), "field", "carried_rows")
+
+
 def placeholder_profile(landing: DataFrame) -> DataFrame:
     """Placeholders per table, field and operation (text search first, then parse)."""
     candidates = landing.where(F.col("record_content").contains(E.PLACEHOLDER))
@@ -209,6 +242,19 @@ def target_state_summary(target: DataFrame, table_name: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "*")
 
 
+def orphans(children: DataFrame, parents: DataFrame, child_keys: list[str], reference: str) -> DataFrame:
+    """Live rows of ``children`` whose ``reference`` names no live row of ``parents``, with the reason."""
+    live = F.coalesce(~F.col("is_deleted"), F.lit(False))
+    known = parents.where(F.col(reference).isNotNull()).groupBy(reference).agg(F.max(live).alias("_live"))
+    reason = (
+        F.when(F.col(reference).isNull(), "no_" + reference.removesuffix("_id"))
+        .when(F.col("_live").isNull(), "missing")
+        .when(~F.col("_live"), "deleted")
+    )
+    rows = children.where(~F.col("is_deleted")).select(*child_keys, reference)
+    return rows.join(known, reference, "left").select(*child_keys, reference, reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def target_key_audit(target: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """Rows, NULL-key rows, keys held by more than one row, and the rows holding them, for one target.
 

@@ -16,6 +16,7 @@ from ledgerline.functions.envelope import ntz_literal
 from ledgerline.operators.ordering import prior_max_within, prior_value_within
 from ledgerline.sources.zone import (
     DEFAULT_SCHEMA,
+    FAILED,
     INFO,
     LOAD_OPERATION,
     SUCCESS,
@@ -204,6 +205,25 @@ def stale_tables(run_log: DataFrame, tables: DataFrame, as_of: datetime, hours:
     ).select("table_name", "last_success", hours_since.alias("hours_since"))
 
 
+def load_health(run_log: DataFrame, tables: DataFrame, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Per listed table: its latest load, its latest success, and the failures since (repeated records count once)."""
+    columns = ["table_name", "timestamp", "record_type", "value", "record_attributes"]
+    loads = load_records(run_log).where(F.col("schema") == schema).select(*columns)
+    success = (F.col("record_type") == INFO) & (F.col("value") == SUCCESS)
+    latest = loads.groupBy("table_name").agg(
+        F.max("timestamp").alias("last_run"), F.max(F.when(success, F.col("timestamp"))).alias("last_success")
+    )
+    since = F.col("last_success").isNull() | (F.col("timestamp") > F.col("last_success"))
+    failures = (
+        loads.where(F.col("value") == FAILED).distinct().join(latest, "table_name").where(since)
+        .groupBy("table_name").agg(F.count(F.lit(1)).alias("_failures"))
+    )
+    return (
+        tables.select("table_name").distinct().join(latest, "table_name", "left").join(failures, "table_name", "left")
+        .select("table_name", "last_run", "last_success", F.coalesce("_failures", F.lit(0)).cast("bigint").alias("failures_since"))
+    )
+
+
 def checkpoint_regressions(run_log: DataFrame) -> DataFrame:
     """Successful loads whose checkpoint is below the previous successful load's."""
     ok = with_attributes(run_log).where(

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.envelope import ntz_literal
 from ledgerline.sources.landing import read_landing
 from ledgerline.spec import CONTROL_SCHEMA, TableSpec
 
@@ -40,6 +41,17 @@ RUN_LOG_SCHEMA = T.StructType(
 #: Appended control records carry a rising id, since several can share one time.
 APPENDED_CONTROL_SCHEMA = T.StructType([*CONTROL_SCHEMA.fields, T.StructField("record_id", T.LongType())])
 
+#: One record for each compaction of the run log: the folder readers and writers
+#: use from then on, the folder used before, and what was taken over from there.
+LOG_SWITCH_SCHEMA = T.StructType(
+    [
+        T.StructField("number", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("previous", T.StringType()),
+        T.StructField("taken_over", T.ArrayType(T.StringType())),
+    ]
+)
+
 INFO, ERROR = "INFO", "ERROR"
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 LOAD_OPERATION = "STREAMS_PROCESSOR"
@@ -77,6 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The first path part below ``folder`` of everything that matches the glob ``pattern`` there."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
+    depth = pattern.count("/") + 1
+    return sorted(status.getPath().toString().split("/")[-depth] for status in found or [])
+
+
 def attributes(column: str = "record_attributes"):
     """Parsed run-log attributes; NULL for absent or unparsable text."""
     return F.try_parse_json(F.col(column))
@@ -110,10 +131,13 @@ def columns_of(df: DataFrame) -> tuple[tuple[str, str], ...]:
 class LandingZone:
     """Reads a zone's inputs and, when given a work folder, writes its outputs there.
 
-    A zone without a work folder is read-only: every write raises.
+    A zone without a work folder is read-only: every write raises.  A work
+    folder used before continues from what earlier runs left there.  With
+    ``arrived_before`` only landing rows that arrived earlier are seen.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, arrived_before: datetime | None = None):
+        self.arrived_before = arrived_before
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/") if work_dir else None
@@ -139,7 +163,8 @@ class LandingZone:
         return path_exists(self.spark, self.landing_path(table))
 
     def landing(self, table: str) -> DataFrame:
-        return read_landing(self.spark, self.landing_path(table), table)
+        rows = read_landing(self.spark, self.landing_path(table), table)
+        return rows if self.arrived_before is None else rows.where(F.col("dw_created_date") < ntz_literal(self.arrived_before))
 
     # ---- control records ---------------------------------------------------
     def _appended(self, name: str, schema: T.StructType) -> DataFrame | None:
@@ -157,8 +182,8 @@ class LandingZone:
         return base if extra is None else base.unionByName(extra)
 
     def current_specs(self) -> DataFrame:
-        """The newest control record per table, by ``coalesce(updated_at, created_at)``, then by order of appending."""
-        stamp = F.struct(F.coalesce(F.col("updated_at"), F.col("created_at")), "record_id")
+        """The control record appended last per table, else the stored one with the newest ``coalesce(updated_at, created_at)``."""
+        stamp = F.struct("record_id", F.coalesce(F.col("updated_at"), F.col("created_at")))
         newest = F.max_by(F.struct(*CONTROL_SCHEMA.fieldNames()), stamp)
         return self.control().groupBy("table_name").agg(newest.alias("_s")).select("_s.*")
 
@@ -172,17 +197,67 @@ class LandingZone:
         df.coalesce(1).write.parquet(self._output(f"ddl_control/{uuid.uuid4().hex}"))
 
     # ---- run log -----------------------------------------------------------
-    def run_log(self) -> DataFrame:
+    def _log_switch(self):
+        """The newest compaction's record, None before the first."""
+        switches = self._appended("run_log_switches", LOG_SWITCH_SCHEMA)
+        return None if switches is None else switches.orderBy(F.col("number").desc()).first()
+
+    def _stored_run_log(self) -> DataFrame:
         base = self.spark.read.parquet(f"{self.data_dir}/run_events.parquet")
-        base = base.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
+        return base.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
+
+    def _log_records(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(RUN_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _late_records(self, switch) -> list[str]:
+        """Records whose writer had looked up the previous folder before the switch and finished after it."""
+        before = f"{self.work_dir}/{switch['previous']}"
+        return [f"{before}/{n}" for n in names_matching(self.spark, before, "*") if n not in set(switch["taken_over"])]
+
+    def run_log(self) -> DataFrame:
+        """The stored run log and everything appended since."""
+        switch = self._log_switch()
+        if switch is not None:
+            return self._log_records([f"{self.work_dir}/{switch['folder']}", *self._late_records(switch)])
+        base = self._stored_run_log()
         extra = self._appended("run_events", RUN_LOG_SCHEMA)
         return base if extra is None else base.unionByName(extra)
 
+    def compact_run_log(self) -> None:
+        """Rewrites the run log into few files in a new folder, which readers and writers use from then on.
+
+        The old log stays current until the new one is complete, so a failed
+        compaction changes nothing.  Old files are left for running readers.
+        A record being appended meanwhile is read from the old folder until the
+        next compaction takes it over; no append may last longer than that.
+        Of two compactions at once, the second fails.
+        """
+        switch = self._log_switch()
+        number = 1 if switch is None else switch["number"] + 1
+        current = "run_events" if switch is None else switch["folder"]
+        # Only finished records are taken over: those whose folder has the marker of a complete write.
+        done = names_matching(self.spark, self._output(current), "*/_SUCCESS")
+        paths = [self._output(f"{current}/{name}") for name in done]
+        if switch is not None:
+            paths += self._late_records(switch)
+        records = self._log_records(paths) if paths else None
+        if switch is None:
+            stored = self._stored_run_log()
+            records = stored if records is None else stored.unionByName(records)
+        folder = f"run_events_{number}_{uuid.uuid4().hex[:12]}"
+        if records is not None:
+            # Files of the session's advisory partition size, however many records there are.
+            records.hint("rebalance").write.parquet(self._output(f"{folder}/compacted"))
+        made = self.spark.createDataFrame([(number, folder, current, done)], LOG_SWITCH_SCHEMA)
+        made.coalesce(1).write.parquet(self._output(f"run_log_switches/{number}"))
+
     def append_run_record(self, timestamp: datetime, record_type: str, value: str, attrs: dict) -> dict:
         row = (timestamp, record_type, value, json.dumps(attrs, separators=(",", ":"), default=str))
         df = self.spark.createDataFrame([row], RUN_LOG_SCHEMA)
         # One folder per record: concurrent writers never share a commit folder.
-        df.coalesce(1).write.parquet(self._output(f"run_events/{uuid.uuid4().hex}"))
+        switch = self._log_switch()
+        folder = "run_events" if switch is None else switch["folder"]
+        df.coalesce(1).write.parquet(self._output(f"{folder}/{uuid.uuid4().hex}"))
         return attrs
 
     def run_state(self, table: str, schema: str = DEFAULT_SCHEMA) -> tuple[int, TargetVersion]:
@@ -191,7 +266,8 @@ class LandingZone:
         The checkpoint is ``last_landing_key`` of the newest successful record
         for the table and schema (0 if none); the version is the one named by
         the newest successful record that publishes one (the initial target if
-        none).
+        none).  Records appended here, which have a run id, are newer than
+        stored ones, whatever time they name.
         """
         ok = (
             self.run_log()
@@ -201,8 +277,8 @@ class LandingZone:
         )
         is_load = attr("schema") == schema
         publishes = (F.coalesce(attr("schema"), attr("target")) == schema) & attr("target_path").isNotNull()
-        checkpoint_order = F.when(is_load, F.struct("timestamp", attr("run_id", "bigint"), checkpoint_value()))
-        version_order = F.when(publishes, F.struct("timestamp", attr("run_id", "bigint")))
+        checkpoint_order = F.when(is_load, F.struct(attr("run_id", "bigint"), "timestamp", checkpoint_value()))
+        version_order = F.when(publishes, F.struct(attr("run_id", "bigint"), "timestamp"))
         version = F.struct(attr("target_path").alias("p"), attr("target_columns").alias("c"))
         row = ok.agg(
             F.max_by(checkpoint_value(), checkpoint_order).alias("k"),
