@@ -17,7 +17,7 @@ from ledgerline.operators.changes import payload_fields
 from ledgerline.operators.profiles import orphans
 from ledgerline.operators.runlog_reports import checkpoints_of, load_health
 from ledgerline.plans import fleet
-from ledgerline.plans.load import incremental_load, results_frame
+from ledgerline.plans.load import RowWriter, incremental_load, results_frame
 from ledgerline.plans.replay import replay_by_day
 from ledgerline.plans.sync import evolve_target, schema_sync as sync_table, spec_columns_frame
 from ledgerline.sources.zone import (
@@ -28,6 +28,8 @@ from ledgerline.sources.zone import (
     attr,
     attributes,
     checkpoint_value,
+    columns_of,
+    new_run_id,
     shared_work_dir,
 )
 
@@ -262,6 +264,35 @@ def run_log_compaction(spark: SparkSession, data_dir: str, tables=("member", "ag
     )
 
 
+def row_level_load(spark: SparkSession, data_dir: str, table: str = "agreement", as_of: datetime = AS_OF,
+                   writer: RowWriter | None = None, work_dir: str | None = None) -> DataFrame:
+    """Loads pending changes through a row-level writer and returns the rows it was handed.
+
+    The default writer serves plain Parquet targets, which have no row-level
+    changes: it stores the untouched rows and the changed ones as a new version.
+    """
+    zone = zone_for(spark, data_dir, "rows", work_dir)
+    spec = zone.spec(table)
+    keys = list(spec.primary_keys)
+    handed = []
+
+    def replace_rows(rows: DataFrame, version: TargetVersion) -> TargetVersion:
+        changed = rows.drop("_action")
+        kept = version.read(spark).join(changed.select(*keys), keys, "left_anti")
+        path = zone.new_version_path(table, new_run_id())
+        kept.unionByName(changed, allowMissingColumns=True).select(*changed.columns).write.parquet(path)
+        return TargetVersion(path, columns_of(changed))
+
+    def hand_over(rows: DataFrame, version: TargetVersion) -> TargetVersion | None:
+        handed.append(rows)
+        return (writer or replace_rows)(rows, version)
+
+    incremental_load(zone, table, as_of, writer=hand_over)
+    rows = handed[0] if handed else zone.target(table).limit(0).withColumn("_action", F.lit("update"))
+    others = [c for c in ordered_target(rows, spec).columns if c not in keys]
+    return rows.select(*keys, F.col("_action").alias("action"), *others)
+
+
 def orphan_agreements(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Live agreements whose member is missing or deleted once both tables are loaded."""
     zone = zone_for(spark, data_dir, "orphans")

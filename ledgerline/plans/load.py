@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import batch_profile, decoded_changes, flagged_columns
-from ledgerline.operators.merge import MergePlan, compact_batch, merge_compacted, merge_count_columns, target_rows
+from ledgerline.operators.merge import ACTION_FLAGS, MergePlan, compact_batch, merge_compacted, merge_count_columns, target_rows
 from ledgerline.plans.sync import create_empty_target, schema_sync
 from ledgerline.sources.zone import (
     DEFAULT_SCHEMA,
@@ -124,6 +124,25 @@ def write_version(zone: LandingZone, table: str, merged: DataFrame, run_id: int)
     return TargetVersion(path, columns_of(rows)), counts
 
 
+#: Applies changed rows to a target; returns the version to read from now on, or None if it changed the target in place.
+RowWriter = Callable[[DataFrame, TargetVersion], TargetVersion | None]
+
+
+def write_changes(zone: LandingZone, table: str, merged: DataFrame, run_id: int, version: TargetVersion,
+                  writer: RowWriter) -> tuple[TargetVersion, dict]:
+    """Hands ``writer`` each changed row once, as it stands after the merge, with ``_action`` insert, update or delete.
+
+    The rows are stored first, so a writer may read them as often as it likes.
+    """
+    observation = Observation(f"changes_{table}_{run_id}")
+    action = F.when(F.col("_inserted"), "insert").when(F.col("_deleted"), "delete").otherwise("update")
+    changed = merged.observe(observation, *merge_count_columns()).where(" OR ".join(ACTION_FLAGS))
+    path = f"{zone.work_dir}/changes/{table}/{run_id}"
+    changed.withColumn("_action", action).drop(*ACTION_FLAGS).write.parquet(path)
+    counts = {k: int(v or 0) for k, v in observation.get.items()}
+    return writer(zone.spark.read.parquet(path), version) or version, counts
+
+
 def success_attrs(table, schema, counts, last_key, version: TargetVersion, run_id, started) -> dict:
     return {
         "table_name": table,
@@ -162,6 +181,7 @@ def incremental_load(
     override: int = -1,
     before_publish: Callable[[TargetVersion], None] | None = None,
     bootstrap_mode: str = "FULL",
+    writer: RowWriter | None = None,
 ) -> LoadResult:
     """Loads the changes past the table's checkpoint (or past ``override`` when above -1).
 
@@ -172,6 +192,10 @@ def incremental_load(
 
     ``before_publish`` runs after the new version is written and before the
     success record is appended; it lets callers observe or interrupt that gap.
+
+    With a ``writer``, for targets that support row-level changes, only the
+    changed rows are written.  The checkpoint moves after the writer succeeds; a
+    load stopped in between hands over its rows again, so writers match by key.
     """
     started = time.time()
     logged_checkpoint, version = zone.run_state(table, schema)
@@ -207,7 +231,10 @@ def incremental_load(
             version = create_empty_target(zone, spec, run_id)
         merged = merged_target(zone, table, batch, version.read(zone.spark), spec, as_of, profile.flagged,
                                profile.typed_bytes, profile.case_variants)
-        new_version, counts = write_version(zone, table, merged, run_id)
+        if writer is None:
+            new_version, counts = write_version(zone, table, merged, run_id)
+        else:
+            new_version, counts = write_changes(zone, table, merged, run_id, version, writer)
         if before_publish is not None:
             before_publish(new_version)
         zone.append_run_record(
