@@ -155,7 +155,8 @@ def _shared_elements(bags: DataFrame) -> DataFrame:
 def _may_link(a: str, b: str) -> Column:
     """Whether two documents can be similar enough: in no group do their bags overlap by more than either shares."""
     most = sum((F.least(F.col(f"{a}shared")[g], F.col(f"{b}shared")[g]) for g in range(1, ELEMENT_GROUPS)), F.least(F.col(f"{a}shared")[0], F.col(f"{b}shared")[0]))
-    needed = SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}size"))
+    # Bags are counted in whole elements, so the slack only keeps rounding from refusing pairs of exactly SIMILARITY.
+    needed = SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}size")) - 1e-6
     in_all = F.least(F.col(f"{a}n_shared"), F.col(f"{b}n_shared"))  # cheap to test, so it comes first
     return (in_all * (1 + SIMILARITY) >= needed) & (most * (1 + SIMILARITY) >= needed)
 

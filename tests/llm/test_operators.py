@@ -96,6 +96,19 @@ def test_near_duplicate_classes(spark):
     assert rows_of(kept, "doc_id") == sorted([(None,), *((i,) for i in (1, 4, 6, 7, 8, 9, 10, 11, 12, 13))], key=repr)
 
 
+def test_bound_keeps_pairs_of_exactly_the_least_similarity(spark):
+    # 4k common elements of bags with 9k together: 4k / (9k - 4k) = 0.8.
+    sides = "{0}size long, {0}n_shared long, {0}shared array<long>"
+    rows = []
+    for k in range(1, 200):
+        shared = [4 * k] + [0] * (near_duplicates.ELEMENT_GROUPS - 1)
+        rows.append((4 * k + k // 2, 4 * k, shared, 5 * k - k // 2, 4 * k, shared))
+    pairs = spark.createDataFrame(rows, f"{sides.format('')}, {sides.format('other_')}")
+    assert pairs.filter(near_duplicates._may_link("", "other_")).count() == len(rows)
+    apart = pairs.withColumn("other_size", pairs["other_size"] + 1)
+    assert apart.filter(near_duplicates._may_link("", "other_")).count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     errors = []
