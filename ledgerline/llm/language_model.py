@@ -6,9 +6,11 @@ more class.  The network predicts the class and, in a class of frequent words,
 the word; in the last class a token has its smoothed share of the counts.  So
 every token, seen or not, has a probability, and these sum to one.
 
-The network is fitted by truncated backpropagation on whole documents of a
-sample with a documented bound.  Scoring carries the state of a document from
-window to window up to its end.
+The network is fitted by truncated backpropagation on all training documents from
+end to end.  They are dealt over a few rounds.  In each, every task learns from its
+own documents, starting from the same weights, and Spark averages the weights that
+tasks end with.  So the number of updates grows with the corpus.  Scoring carries the
+state of a document from window to window up to its end.
 
 Counts of the COMMON most frequent tokens go to every task.  Rarer tokens are
 joined with their counts.  Null texts count as empty and hold only the end token.
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +35,17 @@ HIDDEN, CLASS_SIZE, CLASSES = 16, 32, 30
 WORDS = CLASS_SIZE * CLASSES
 #: Tokens whose counts every task has, at most.
 COMMON = 100_000
-#: Documents from which the network learns at most: the first by a hash of their text.
-SAMPLE_DOCUMENTS = 512
-WINDOW, BATCH, UPDATES, RATE = 32, 64, 500, 0.01
+WINDOW, RATE = 32, 0.01
+#: How often the weights of all tasks are averaged; each document is learned from in one of the rounds.
+ROUNDS = 4
+#: Updates that a task makes in a round at least; a task with few texts reads them several times.
+UPDATES = 125
+#: Parts of its texts that a task reads side by side.
+FEWEST_LANES, MOST_LANES = 64, 256
+#: Tokens that a task has over all rounds at least, if it can, and those that it holds at a time.
+TASK_TOKENS, HELD_TOKENS = 1 << 21, 1 << 22
+#: Weights in a row when those of all tasks are averaged.
+BLOCK = 4096
 SMOOTHING = 0.1
 #: Bytes of text that are scored together; many documents side by side keep the steps wide.
 SCORED_BYTES = 12 << 20
@@ -120,6 +131,23 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+class Descent:
+    """Gradient descent with a step size of its own for each weight, from running means of gradients and their squares."""
+
+    def __init__(self, rate: float):
+        self.rate, self.turn = rate, 0
+        self.means: dict[str, np.ndarray] = {}
+        self.squares: dict[str, np.ndarray] = {}
+
+    def update(self, weights: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
+        self.turn += 1
+        for k, g in grads.items():
+            mean, square = self.means.setdefault(k, np.zeros_like(g)), self.squares.setdefault(k, np.zeros_like(g))
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            weights[k] -= (self.rate * (mean / (1 - 0.9**self.turn)) / (np.sqrt(square / (1 - 0.99**self.turn)) + 1e-8)).astype(np.float32)
+
+
 class Network:
     """A gated recurrent unit with an output factored into word classes."""
 
@@ -138,6 +166,11 @@ class Network:
             "word_bias": np.zeros((CLASSES, CLASS_SIZE), np.float32),
         }
 
+    def set_weights(self, flat: np.ndarray) -> None:
+        """Takes all weights from one array, in their order."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]), strict=True)}
+
     def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state of each document, and what backpropagation needs."""
         x, s = self.weights["inputs"][word], state @ self.weights["states"]
@@ -158,12 +191,17 @@ class Network:
                 out[rows] += _log_softmax(states[rows] @ self.weights["words"][c] + self.weights["word_bias"][c])[np.arange(b - a), targets[rows] % CLASS_SIZE]
         return out
 
-    def gradients(self, words: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients of the mean loss over one window (steps by documents), and the state after it."""
+    def gradients(self, words: np.ndarray, targets: np.ndarray, state: np.ndarray, begins: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of the mean loss over one window (steps by lanes), and the state after it.
+
+        The state is cleared where ``begins`` is set.  Targets below zero do not count.
+        """
         w = self.weights
         grads = {k: np.zeros_like(v) for k, v in w.items()}
         states, saved = [], []
-        for word in words:
+        for i, word in enumerate(words):
+            if begins is not None:
+                state = state * ~begins[i][:, None]
             state, step = self.step(word, state)
             states.append(state)
             saved.append(step)
@@ -171,48 +209,61 @@ class Network:
         rows, classes = np.arange(len(t)), t // CLASS_SIZE
         error = np.exp(_log_softmax(h @ w["classes"] + w["class_bias"]))
         error[rows, classes] -= 1
+        error[t < 0] = 0
         grads["classes"], grads["class_bias"] = h.T @ error, error.sum(axis=0)
         back = error @ w["classes"].T
-        for c in np.unique(classes[classes < CLASSES]):
-            own = np.flatnonzero(classes == c)
-            error = np.exp(_log_softmax(h[own] @ w["words"][c] + w["word_bias"][c]))
-            error[np.arange(len(own)), t[own] % CLASS_SIZE] -= 1
-            grads["words"][c], grads["word_bias"][c] = h[own].T @ error, error.sum(axis=0)
-            back[own] += error @ w["words"][c].T
+        order = np.argsort(classes.astype(np.int8), kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            if a < b:
+                own = order[a:b]
+                error = np.exp(_log_softmax(h[own] @ w["words"][c] + w["word_bias"][c]))
+                error[np.arange(len(own)), t[own] % CLASS_SIZE] -= 1
+                grads["words"][c], grads["word_bias"][c] = h[own].T @ error, error.sum(axis=0)
+                back[own] += error @ w["words"][c].T
         back = back.reshape(len(words), -1, HIDDEN)
-        later = np.zeros_like(state)
+        later, to_inputs = np.zeros_like(state), [None] * len(words)
         for i in range(len(words) - 1, -1, -1):
-            word, before, update, reset, candidate, inner = saved[i]
+            _, before, update, reset, candidate, inner = saved[i]
             d = back[i] + later
             d_candidate = d * (1 - update) * (1 - candidate**2)
             d_update = d * (before - candidate) * update * (1 - update)
             d_reset = d_candidate * inner * reset * (1 - reset)
             d_states = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
-            np.add.at(grads["inputs"], word, np.concatenate([d_update, d_reset, d_candidate], axis=1))
+            to_inputs[i] = np.concatenate([d_update, d_reset, d_candidate], axis=1)
             grads["states"] += before.T @ d_states
             later = d * update + d_states @ w["states"].T
-        return {k: g / len(t) for k, g in grads.items()}, state
-
-    def fit(self, documents: list[np.ndarray], end: int, updates: int = UPDATES) -> None:
-        """Learns from documents, each as words with its end; BATCH streams of them are read side by side."""
-        stream = np.concatenate(documents) if documents else np.zeros(0, np.int64)
-        length = len(stream) // BATCH
-        if length < 2:
-            return
-        inputs = np.append(end, stream[:-1])[: length * BATCH].reshape(BATCH, length).T
-        targets = stream[: length * BATCH].reshape(BATCH, length).T
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        at, state = 0, np.zeros((BATCH, HIDDEN), np.float32)
-        for turn in range(1, updates + 1):
-            grads, state = self.gradients(inputs[at : at + WINDOW], targets[at : at + WINDOW], state)
-            at += WINDOW
-            if at >= length:
-                at, state = 0, np.zeros_like(state)
-            for k, g in grads.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                rate = RATE * (1 - turn / (updates + 1))
-                self.weights[k] -= (rate * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.99**turn)) + 1e-8)).astype(np.float32)
+            if begins is not None:
+                later *= ~begins[i][:, None]
+        order = np.argsort(words.ravel().astype(np.int16), kind="stable")
+        found, first = np.unique(words.ravel()[order], return_index=True)
+        grads["inputs"][found] = np.add.reduceat(np.concatenate(to_inputs)[order], first)
+        return {k: g / max(1, (t >= 0).sum()) for k, g in grads.items()}, state
+
+    def fit(self, words: np.ndarray, sizes: np.ndarray, end: int, descent: Descent) -> None:
+        """Learns once from every token of the documents, given as words with their ends and as numbers of words.
+
+        The documents stand one after the other in lanes of equal length that are read side by side.
+        A lane that begins inside a document first reads the window before, for its state.
+        """
+        order = np.random.default_rng(descent.turn).permutation(len(sizes))
+        stream = ragged(words, (np.cumsum(sizes) - sizes)[order], sizes[order])
+        first = np.zeros(len(stream), bool)
+        first[np.cumsum(sizes[order]) - sizes[order]] = True
+        before = np.where(first, end, np.append(end, stream[:-1]))
+        lanes = min(max(len(stream) // (UPDATES * WINDOW), FEWEST_LANES), MOST_LANES, -(-len(stream) // WINDOW))
+        length = -(-len(stream) // lanes)
+        starts = np.arange(0, len(stream), length)
+        state = np.zeros((len(starts), HIDDEN), np.float32)
+        for i in range(-WINDOW, 0):
+            at = np.maximum(starts + i, 0)
+            state, _ = self.step(before[at], state * ~first[at][:, None])
+        for i in range(0, length, WINDOW):
+            steps = np.arange(i, min(i + WINDOW, length))[:, None]
+            at = np.minimum(starts + steps, len(stream) - 1)
+            targets = np.where(starts + steps < len(stream), stream[at], -1)
+            grads, state = self.gradients(before[at], targets, state, first[at])
+            descent.update(self.weights, grads)
 
     def score(self, words: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
         """Natural log probability of each whole document, with its state carried from window to window."""
@@ -245,14 +296,68 @@ def _word_stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.word_hashes(), texts.word_offsets[1:], END), texts.word_offsets + np.arange(len(texts.word_offsets))
 
 
+def _dealt_words(docs: DataFrame, counts: Counts) -> DataFrame:
+    """All documents as words with their ends, many to a row, dealt over the rounds."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in slices(batches):
+            hashes, offsets = _word_stream(batch)
+            words, sizes = counts.look_up(hashes)[0].astype(np.int16), np.diff(offsets)
+            turns = (seen + np.arange(len(sizes))) % ROUNDS
+            seen += len(sizes)
+            own = [np.flatnonzero(turns == turn) for turn in range(ROUNDS)]
+            columns = [
+                pa.array(range(ROUNDS), pa.int32()),
+                pa.array([ragged(words, offsets[:-1][rows], sizes[rows]).tobytes() for rows in own], pa.binary()),
+                pa.array([sizes[rows].astype(np.int64).tobytes() for rows in own], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["turn", "words", "sizes"])
+
+    return checkpointed(docs.select("text").mapInArrow(dealt, "turn int, words binary, sizes binary"))
+
+
+def _mean_block(rows: pa.Table) -> pa.Table:
+    """The mean of one block of weights over all tasks, each counted by its tokens."""
+    rows = rows.sort_by("task")
+    tokens = rows["tokens"].to_numpy()
+    total = sum(n * np.frombuffer(part.as_py(), np.float32).astype(float) for n, part in zip(tokens, rows["part"], strict=True))
+    return pa.table({"block": rows["block"][:1], "part": pa.array([(total / tokens.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+
 def fit_network(docs: DataFrame, counts: Counts) -> Network:
-    """Learns from a bounded sample of whole documents."""
-    sample = docs.select("text").orderBy(text_node(), "text").limit(SAMPLE_DOCUMENTS).toPandas()
+    """Learns from all documents, wherever they lie."""
     network, end = Network(), int(counts.look_up(np.array([END]))[0][0])
-    if len(sample):
-        hashes, offsets = _word_stream(pa.RecordBatch.from_arrays([pa.array(sample["text"], pa.large_string())], names=["text"]))
-        words = counts.look_up(hashes)[0]
-        network.fit([words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], end)
+    dealt = _dealt_words(docs, counts)
+    for turn in range(ROUNDS):
+        rate = RATE * (1 - turn / ROUNDS)
+
+        def fitted(batches: Iterator[pa.RecordBatch], network: Network = network, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            descent, words, sizes, held, tokens = Descent(rate), [], [], 0, 0
+            for batch in batches:
+                for w, s in zip(batch.column("words"), batch.column("sizes"), strict=True):
+                    words.append(np.frombuffer(w.as_py(), np.int16))
+                    sizes.append(np.frombuffer(s.as_py(), np.int64))
+                    held, tokens = held + len(words[-1]), tokens + len(words[-1])
+                    if held >= HELD_TOKENS:
+                        network.fit(np.concatenate(words), np.concatenate(sizes), end, descent)
+                        words, sizes, held = [], [], 0
+            while held:
+                network.fit(np.concatenate(words), np.concatenate(sizes), end, descent)
+                if descent.turn >= UPDATES:
+                    break
+            if tokens:
+                flat = np.concatenate([w.ravel() for w in network.weights.values()])
+                parts = [flat[i : i + BLOCK].tobytes() for i in range(0, len(flat), BLOCK)]
+                task = TaskContext.get().partitionId()
+                columns = [pa.array(range(len(parts)), pa.int32()), pa.array([task] * len(parts), pa.int32()), pa.array([tokens] * len(parts), pa.int64()), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "task", "tokens", "part"])
+
+        own = dealt.filter(F.col("turn") == turn).select("words", "sizes").coalesce(max(1, counts.n_tokens // TASK_TOKENS))
+        blocks = own.mapInArrow(fitted, "block int, task int, tokens long, part binary").groupBy("block").applyInArrow(_mean_block, "block int, part binary").collect()
+        if blocks:
+            network = Network()
+            network.set_weights(np.concatenate([np.frombuffer(b["part"], np.float32) for b in sorted(blocks, key=lambda b: b["block"])]))
     return network
 
 

@@ -219,6 +219,19 @@ def test_language_model_beats_token_counts(spark, data_root):
     assert found["score"].sum() > found["base_score"].sum()
 
 
+def test_language_model_learns_from_all_documents(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts: many copies of one and, behind them by hash, texts in which each word tells the next.
+    rng = np.random.default_rng(0)
+    cycles = [" ".join(f"w{(start + i) % 50}" for i in range(60)) for start in rng.integers(0, 50, 600)]
+    hashed = spark.createDataFrame([(f"copy {i} " * 30,) for i in range(500)], "text string").unionByName(spark.createDataFrame([(t,) for t in cycles], "text string"))
+    lowest = hashed.orderBy(near_duplicates.text_node()).filter("text like 'copy%'").first()["text"]
+    rows = list(enumerate([lowest] * 600 + cycles))
+    found = language_model.score_documents(table(spark, rows), F.lit(True)).filter("doc_id >= 600").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.5 * found[1]
+
+
 def test_empty_tables(spark, vocabulary):
     from pyspark.sql import functions as F
 
