@@ -1,10 +1,11 @@
 """Removal of passages that occur more than once in a corpus, word for word.
 
-Documents are parsed relative to the whole corpus, as in relative Lempel-Ziv
-compression: a document is a sequence of factors copied from elsewhere and of
-words of its own.  A factor counts if it has at least WINDOW words.
+A document is a sequence of factors, in which every window of WINDOW words occurs
+elsewhere too, and of words of its own.  Windows are matched by hash.  A factor has no
+single source: its windows may be copied from different places, unlike the factors of
+relative Lempel-Ziv compression.
 
-The reference is indexed in blocks.  Every window of WINDOW words has an anchor,
+The corpus is indexed in blocks.  Every window of WINDOW words has an anchor,
 the smallest hash among its short word groups, and neighbouring windows with one
 anchor are a block.  Equal windows have equal anchors, so a passage can only be
 copied from blocks under the same anchor, wherever they are stored.  Where all
