@@ -4,8 +4,8 @@ Vectors are scaled to whole numbers.  Means and covariance come from each distin
 vector once, so copies do not bend the result, and are summed in parallel; only
 sums of fixed size reach the driver.  There, the leading eigenvectors of the
 covariance are found by contour integration: counts of eigenvalues above a
-number (Sylvester's law of inertia) bracket the wanted ones in an interval, the
-resolvent integrated around that interval projects random vectors onto their
+number (Sylvester's law of inertia) bracket the wanted ones in intervals, the
+resolvent integrated around an interval projects random vectors onto its
 eigenvectors, and a Rayleigh-Ritz step separates these.  The step is repeated until
 it stands still, and must then have found as many as the counts promise.
 
@@ -35,6 +35,8 @@ SCALE = 256
 #: Points on the half circle around the wanted eigenvalues at which the resolvent is taken.
 CONTOUR_POINTS = 8
 MOST_REFINEMENTS = 40
+#: Eigenvalues closer than this share of the largest possible one are found together.
+CLOSE = 1e-6
 
 
 def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,23 +107,36 @@ def eigenpairs_between(matrix: np.ndarray, low: float, high: float, expected: in
 
 
 def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest eigenvalues that are not zero, falling, and their unit eigenvectors as columns."""
+    """The ``k`` largest eigenvalues that are not zero, falling, and their unit eigenvectors as columns.
+
+    Each interval reaches half way to the next eigenvalue outside, so that its contour
+    separates even close ones; eigenvalues too close for that share an interval.
+    """
     diagonal, off = tridiagonal(matrix)
     reach = np.abs(matrix).sum(axis=1).max(initial=0) * 1.01
-    nothing = reach * len(matrix) * np.finfo(float).eps
 
     def count(bound: float) -> int:
         return count_above(diagonal, off, bound)
 
-    k = min(k, count(nothing)) if reach else 0
+    k = min(k, count(reach * len(matrix) * np.finfo(float).eps)) if reach else 0
     if not k:
         return np.zeros(0), np.zeros((len(matrix), 0))
-    last = _eigenvalue(count, k, 0.0, reach)
-    # Eigenvalues equal to the last one belong to the interval too; it ends half way to the next.
-    tied = count(last * (1 - 1e-12) - nothing)
-    following = _eigenvalue(count, tied + 1, -reach, reach) if tied < len(matrix) else -last
-    values, vectors = eigenpairs_between(matrix, (last + following) / 2, reach, tied)
-    return values[:k], vectors[:, :k]
+    near = reach * CLOSE
+    found, upper, done = [], reach + near, 0
+    while done < k:
+        first = last = _eigenvalue(count, done + 1, -reach, reach)
+        until = done + 1
+        while True:
+            following = _eigenvalue(count, until + 1, -reach, last) if until < len(matrix) else last - reach
+            if last - following > near:
+                break
+            last, until = following, until + 1
+        gap = min(upper - first, last - following) / 2
+        found.append(eigenpairs_between(matrix, last - gap, first + gap, until - done)[1])
+        upper, done = last, until
+    basis, _ = np.linalg.qr(np.hstack(found))
+    values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
+    return values[::-1][:k], (basis @ turned)[:, ::-1][:, :k]
 
 
 def _rows(column: pa.Array) -> np.ndarray:
