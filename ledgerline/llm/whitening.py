@@ -144,21 +144,19 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _summed(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``measure`` over all rows of x: one row for each of its own rows and task is added up by Spark."""
+def _summed(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], columns: int, kind: str) -> np.ndarray:
+    """The sum over all rows of x of ``measure``, a matrix of so many columns: each task sends its own sum, and Spark adds these up."""
+    arrow = pa.list_(pa.int64() if kind == "long" else pa.float64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(_rows(b.column("x"))) for b in batches if b.num_rows)
         if isinstance(total, np.ndarray):
-            parts = pa.array(list(total), pa.list_(pa.int64() if kind == "long" else pa.float64()))
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), parts], names=["row", "parts"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(list(total), arrow)], names=["row", "parts"])
 
     rows = vectors.select("x").mapInArrow(run, f"row int, parts array<{kind}>")
-    cells = rows.select("row", F.posexplode("parts").alias("column", "part")).groupBy("row", "column").agg(F.sum("part").alias("part")).collect()
-    result = np.zeros((max(c["row"] for c in cells) + 1, max(c["column"] for c in cells) + 1), np.int64 if kind == "long" else float)
-    for c in cells:
-        result[c["row"], c["column"]] = c["part"]
-    return result
+    sums = F.array(*[F.sum(F.col("parts")[i]) for i in range(columns)])
+    found = rows.groupBy("row").agg(sums.alias("sums")).collect()
+    return np.array([r["sums"] for r in sorted(found, key=lambda r: r["row"])])
 
 
 def squared_deviations(x: np.ndarray, n: int, sums: np.ndarray) -> list[int]:
@@ -170,16 +168,16 @@ def squared_deviations(x: np.ndarray, n: int, sums: np.ndarray) -> list[int]:
     return [n * n * int(q) - 2 * n * ((int(h) << 31) + int(r)) + constant for q, h, r in zip(squares, high, low, strict=True)]
 
 
-def _whitened(vectors: DataFrame, fit: DataFrame, components: int) -> DataFrame:
+def _whitened(vectors: DataFrame, fit: DataFrame, length: int, components: int) -> DataFrame:
     """The result for vectors of one length; ``fit`` holds each distinct one once."""
-    sums = _summed(fit, lambda x: np.vstack([x.sum(axis=0), np.full(x.shape[1], len(x))]), "long")
+    sums = _summed(fit, lambda x: np.vstack([x.sum(axis=0), np.full(length, len(x))]), length, "long")
     sums, n = sums[0], int(sums[1, 0])
     mean = sums / n
 
     def products(x: np.ndarray) -> np.ndarray:
         return (x - mean).T @ (x - mean)
 
-    covariance = _summed(fit, products, "double") / n
+    covariance = _summed(fit, products, length, "double") / n
     values, directions = leading_eigenpairs(covariance, components)
     scaled = directions / np.sqrt(values)
     share = values / max(np.trace(covariance), np.finfo(float).tiny)
@@ -188,7 +186,7 @@ def _whitened(vectors: DataFrame, fit: DataFrame, components: int) -> DataFrame:
         white = (x - mean) @ scaled
         return white.T @ white
 
-    error = float(np.abs(_summed(fit, white_products, "double") / n - np.eye(len(values))).max()) if len(values) else 0.0
+    error = float(np.abs(_summed(fit, white_products, len(values), "double") / n - np.eye(len(values))).max()) if len(values) else 0.0
     k = len(values)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +217,7 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     vectors = embeddings.filter(F.col("embedding").isNotNull() & usable).select("vec_id", x.alias("x"))
     fit = checkpointed(vectors.select("x").distinct())
     lengths = [r[0] for r in fit.select(F.size("x")).distinct().collect()]
-    parts = [_whitened(vectors.filter(F.size("x") == n), fit.filter(F.size("x") == n), components) for n in sorted(lengths)]
+    parts = [_whitened(vectors.filter(F.size("x") == n), fit.filter(F.size("x") == n), n, components) for n in sorted(lengths)]
     if parts:
         return reduce(DataFrame.unionByName, parts)
     return vectors.select("vec_id", *[F.lit(None).cast(t).alias(c) for c, t in (
