@@ -112,10 +112,13 @@ def has_message_key(meta: Column) -> Column:
 
 
 def key_part(meta: Column, content: Column, name: str, data_type: str) -> Column:
-    """A key part from the message key if present and not null, else from the content."""
+    """A key part from the message key if present and not null, else from the content.
+
+    A value that does not fit the type fails the job, as a changed key would alter another row.
+    """
     return F.coalesce(
-        F.variant_get(meta, json_path("key", name), data_type),
-        F.variant_get(content, json_path(name), data_type),
+        typed_value(F.variant_get(meta, json_path("key", name), "variant"), data_type),
+        typed_value(F.variant_get(content, json_path(name), "variant"), data_type),
     )
 
 
@@ -195,6 +198,11 @@ def value_kind(value: Column) -> Column:
     )
 
 
+def written_with_fraction(text: Column, field: Column) -> Column:
+    """Whether the number in a top-level field of a JSON text is written with a fraction or exponent."""
+    return F.from_json(text, "map<string,string>")[field].rlike("[.eE]")
+
+
 def exceeds_bigint(value: Column) -> Column:
     """An integer value outside the signed 64-bit range."""
     as_decimal = F.try_variant_get(value, "$", "decimal(38,0)")

@@ -65,9 +65,13 @@ def payload_fields(landing: DataFrame, keep_reserved: bool = False) -> DataFrame
     first_spelling = F.array_position(F.col("_uppers"), F.upper("field")) == F.array_position(
         F.filter(F.map_keys(F.col("_members")), lambda k: ~k.isin(*E.RESERVED_FIELDS)), F.col("field")
     )
+    kind = E.value_kind(F.col("value"))
+    # Only integers beyond 64 bits need a look at how they are written.
+    wide = (kind == "integer") & E.exceeds_bigint(F.col("value"))
+    kind = F.when(wide & E.written_with_fraction(F.col("record_content"), F.col("field")), "decimal").otherwise(kind)
     return exploded.withColumns(
         {
-            "value_kind": E.value_kind(F.col("value")),
+            "value_kind": kind,
             "is_placeholder": E.is_placeholder_value(F.col("value")),
             "first_spelling": first_spelling,
         }

@@ -65,7 +65,7 @@ def discover_primary_key(landing: DataFrame) -> DataFrame:
     newest = keyed.groupBy("table_name").agg(
         F.max_by("record_metadata", F.struct("dw_created_date", "landing_key")).alias("_m")
     )
-    names = F.transform(F.json_object_keys(F.get_json_object(F.col("_m"), "$.key")), lambda n: F.trim(n))
+    names = F.transform(F.json_object_keys(F.get_json_object(F.col("_m"), "$.key")), lambda n: F.regexp_replace(n, r"(?U)^\s+|\s+$", ""))
     # An empty key would match every target row: it is an error, not a result.
     checked = F.when(
         F.size(names) > 0, names

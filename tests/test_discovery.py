@@ -17,6 +17,7 @@ TYPE_CASES = {
     "mixed_num": (["1.5", "2"], "double"),
     "exp": (["1", "1e3"], "double"),
     "huge": (["1", "123456789012345678901"], "decimal(38,0)"),
+    "huge_fraction": (["1", "9223372036854775808.0"], "double"),
     "flags": (["true", "false"], "boolean"),
     "nothing": (["null"], "string"),
     "num_text": (["1", '"x"'], "string"),
@@ -51,7 +52,7 @@ def test_primary_key_is_latest_keyed_row_in_written_order(spark):
     landing = _landing(
         spark,
         ['{"a":1}', '{"a":2}', '{"a":3}'],
-        keys=[{"old": 1}, {" tenant ": "x", "id": 2}, None],
+        keys=[{"old": 1}, {"\t tenant\u00a0\n": "x", "id": 2}, None],
         days=[datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 3)],
     )
     row = D.discover_primary_key(landing).first()

@@ -52,13 +52,18 @@ def test_replay_from_zero_logs_top_key(spark, sf_small):
     assert result.last_landing_key == top == zone.last_checkpoint("agreement")
 
 
-@pytest.fixture()
-def broken_zone(spark, tmp_path):
+#: Message key, content: a text in a number column, and fractions in a whole-number key, which must not hit row 1.
+BROKEN = [({"id": 1}, {"id": 1, "qty": "not a number"}), ({"id": 1.5}, {"id": 1, "qty": 7}), (None, {"id": 1.5, "qty": 7})]
+
+
+@pytest.fixture(params=BROKEN)
+def broken_zone(spark, tmp_path, request):
     """A one-table zone whose single change holds a value that cannot be cast (made up for the test)."""
     data = str(tmp_path / "data")
-    meta = json.dumps({"CreateTime": 1700000000000, "key": {"id": 1}, "headers": {"__op": "u", "__source_ts_ms": 1, "__lsn": 1}})
+    key, content = request.param
+    meta = json.dumps({"CreateTime": 1700000000000, "key": key, "headers": {"__op": "u", "__source_ts_ms": 1, "__lsn": 1}})
     spark.createDataFrame(
-        [(1, meta, json.dumps({"id": 1, "qty": "not a number"}), datetime(2024, 1, 2))],
+        [(1, meta, json.dumps(content), datetime(2024, 1, 2))],
         "acct_landing_key bigint, record_metadata string, record_content string, dw_created_date timestamp_ntz",
     ).write.parquet(f"{data}/acct_landing.parquet")
     spark.createDataFrame(
