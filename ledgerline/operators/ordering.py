@@ -112,3 +112,28 @@ def prior_value_within(
         .withColumn(name, F.when(F.col("_local_rn") == 1, F.col("_carry")).otherwise(F.col("_local_prev")))
         .drop("_local_prev", "_local_rn", "_carry", GROUP_KEY, PART)
     )
+
+
+def latest_within(segments: DataFrame, order: list[Column], place: Column, values: dict[str, str]) -> DataFrame:
+    """Adds columns with the latest value that is not NULL, at each row or before it in its key.
+
+    ``segments`` comes from :func:`range_segments` with the same ``order``, ``place``
+    is that order as one value that can be compared, and ``values`` maps each new
+    column to the one it is taken from.
+    """
+    so_far = Window.partitionBy(GROUP_KEY, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(GROUP_KEY).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = {f"_carry_{i}": v for i, v in enumerate(values.values())}
+    ends = segments.groupBy(GROUP_KEY, PART).agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(c) for c, v in carry.items()])
+    ends = ends.withColumns({c: F.last(c, ignorenulls=True).over(before) for c in carry})
+    local = segments.withColumns({name: F.last(v, ignorenulls=True).over(so_far) for name, v in values.items()})
+    joined = local.join(ends, [GROUP_KEY, PART], "inner")
+    return joined.withColumns({name: F.coalesce(name, c) for name, c in zip(values, carry, strict=True)}).drop(*carry)
+
+
+def next_value_within(segments: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: ``value`` of the key's following row (NULL for the last), for values that never fall in ``order``."""
+    after = Window.partitionBy(GROUP_KEY).orderBy(PART).rowsBetween(1, Window.unboundedFollowing)
+    starts = segments.groupBy(GROUP_KEY, PART).agg(F.min(value).alias("_next")).withColumn("_next", F.min("_next").over(after))
+    local = segments.withColumn(name, F.lead(value).over(Window.partitionBy(GROUP_KEY, PART).orderBy(*order)))
+    return local.join(starts, [GROUP_KEY, PART], "inner").withColumn(name, F.coalesce(name, "_next")).drop("_next")
