@@ -89,6 +89,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The first path part below ``folder`` of everything that matches the glob ``pattern`` there."""
     jvm = spark.sparkContext._jvm
@@ -124,6 +129,17 @@ class TargetVersion:
         return spark.read.schema(ddl).parquet(self.path)
 
 
+@dataclass
+class PublishedVersion:
+    as_of: datetime
+    version: TargetVersion
+
+
+def parse_columns(text: str | None) -> tuple[tuple[str, str], ...] | None:
+    """The columns of a version as its record names them."""
+    return tuple(tuple(c) for c in json.loads(text)) if text else None
+
+
 def columns_of(df: DataFrame) -> tuple[tuple[str, str], ...]:
     return tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields)
 
@@ -141,6 +157,8 @@ class LandingZone:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/") if work_dir else None
+        #: Folders of target versions that this object has handed out for writing, by table.
+        self._version_paths: dict[str, set[str]] = {}
 
     @classmethod
     def reader(cls, spark: SparkSession, data_dir: str) -> "LandingZone":
@@ -287,9 +305,7 @@ class LandingZone:
         checkpoint = int(row["k"]) if row is not None and row["k"] is not None else 0
         if row is None or row["v"] is None:
             return checkpoint, TargetVersion(self.initial_target_path(table))
-        cols = row["v"]["c"]
-        parsed = tuple(tuple(c) for c in json.loads(cols)) if cols else None
-        return checkpoint, TargetVersion(row["v"]["p"], parsed)
+        return checkpoint, TargetVersion(row["v"]["p"], parse_columns(row["v"]["c"]))
 
     def last_checkpoint(self, table: str, schema: str = DEFAULT_SCHEMA) -> int:
         """``last_landing_key`` of the newest successful record for the table and schema, else 0."""
@@ -307,7 +323,44 @@ class LandingZone:
         return self.target_version(table, schema).read(self.spark)
 
     def new_version_path(self, table: str, run_id: int | str) -> str:
-        return self._output(f"targets/{table}/{run_id}")
+        path = self._output(f"targets/{table}/{run_id}")
+        self._version_paths.setdefault(table, set()).add(path)
+        return path
+
+    def published_versions(self, table: str, schema: str = DEFAULT_SCHEMA) -> list[PublishedVersion]:
+        """Every target version that loads have published, oldest first; the initial target is none of them.
+
+        A version that is published again, as by an idle run, counts once.
+        """
+        rows = (
+            self.run_log()
+            .where((F.col("record_type") == INFO) & (F.col("value") == SUCCESS))
+            .withColumn("_attrs", attributes())
+            .where((attr("table_name") == table) & (F.coalesce(attr("schema"), attr("target")) == schema) & attr("target_path").isNotNull())
+            .groupBy(attr("target_path").alias("path"), attr("target_columns").alias("columns"))
+            .agg(F.min(F.struct(attr("run_id", "bigint").alias("run"), F.coalesce(attr("as_of").cast("timestamp_ntz"), F.col("timestamp")).alias("as_of"))).alias("first"))
+            .orderBy("first.run")
+            .collect()
+        )
+        initial = self.initial_target_path(table)
+        return [PublishedVersion(r["first"]["as_of"], TargetVersion(r["path"], parse_columns(r["columns"]))) for r in rows if r["path"] != initial]
+
+    def remove_outdated_versions(self, table: str, schema: str = DEFAULT_SCHEMA, keep: int = 2) -> list[str]:
+        """Deletes the files of all but the newest ``keep`` versions, and returns the folders deleted.
+
+        A version that only widened its target shares the folder of the one before, so a
+        folder goes once no version that is kept reads it.  Only folders written through
+        this object are deleted: older ones may belong to other runs.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be removed")
+        versions = [v.version.path for v in self.published_versions(table, schema)]
+        outdated = set(versions[:-keep]) - set(versions[-keep:])
+        removed = sorted(outdated & self._version_paths.get(table, set()))
+        for path in removed:
+            delete_folder(self.spark, path)
+            self._version_paths[table].discard(path)
+        return removed
 
     # ---- groups ------------------------------------------------------------
     def group_tables(self, groups=None) -> list[str]:
