@@ -32,7 +32,7 @@ from ledgerline.llm.text_arrays import Texts, mix, range_hashes, slices, window_
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 20, 4
+BANDS, BAND_ROWS = 35, 6
 REGISTERS = BANDS * BAND_ROWS
 
 #: Groups of elements, by hash, in which shared elements are counted to bound how far two bags can overlap.
@@ -42,6 +42,9 @@ ELEMENT_GROUPS = 32
 PAIRS_PER_MEMBER = 4
 MOST_TURNS = 4
 
+#: Points drawn in one step, for all shingles together and for each.
+POINTS_AT_ONCE, MOST_POINTS = 1 << 15, 512
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,17 +67,21 @@ def bag_signatures(docs: np.ndarray, keys: np.ndarray, weights: np.ndarray, n_do
             # Level 0 is the weight from 0 to 1, level j that from 2^(j-1) to 2^j.
             low = 0 if level == 0 else 2 ** (level - 1)
             width = max(low, 1)
-            at, state, time = rows, mix(keys[rows] ^ np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)), np.zeros(len(rows))
+            at, seed, time, drawn = rows, mix(keys[rows] ^ np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)), np.zeros(len(rows)), 0
             while len(at):
-                state = mix(state + _GOLDEN)
-                time = time - np.log(_uniform(state)) / width
-                going = time <= until[docs[at]]
-                at, state, time = at[going], state[going], time[going]
+                # A few shingles get many points each at a time, many shingles one; the points are the same.
+                block = min(max(POINTS_AT_ONCE // len(at), 1), MOST_POINTS)
+                state = mix(seed[:, None] + np.arange(drawn + 1, drawn + block + 1, dtype=np.uint64) * _GOLDEN)
+                times = np.cumsum(np.column_stack([time, -np.log(_uniform(state)) / width]), axis=1)[:, 1:]
+                early = times <= until[docs[at]][:, None]
+                row, state, when = np.nonzero(early)[0], state[early], times[early]
                 place = mix(state ^ _GOLDEN)
-                owned = low + (place >> np.uint64(32)).astype(float) * 2.0**-32 * width < weights[at]
-                register = (place & np.uint64(0xFFFFFFFF)) % np.uint64(REGISTERS)
-                value = time[owned].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | state[owned] >> np.uint64(32)
-                np.minimum.at(registers, docs[at[owned]] * REGISTERS + register[owned].astype(np.int64), value)
+                owned = low + (place >> np.uint64(32)).astype(float) * 2.0**-32 * width < weights[at[row]]
+                register = (place[owned] & np.uint64(0xFFFFFFFF)) % np.uint64(REGISTERS)
+                value = when[owned].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | state[owned] >> np.uint64(32)
+                np.minimum.at(registers, docs[at[row[owned]]] * REGISTERS + register.astype(np.int64), value)
+                going = early[:, -1]
+                at, seed, time, drawn = at[going], seed[going], times[going, -1], drawn + block
             level += 1
             rows = rows[weights[rows] > width + low * (level > 1)]
         open_docs &= (registers.reshape(n_docs, -1) == np.iinfo(np.uint64).max).any(axis=1)
@@ -152,13 +159,28 @@ def _shared_elements(bags: DataFrame) -> DataFrame:
     return every.groupBy("node").agg(F.count("*").alias("size"), F.count_if(~F.col("own")).alias("n_shared"), shared.alias("shared"))
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether two documents can be similar enough: in no group do their bags overlap by more than either shares."""
+def _sizes_may_link(a: str, b: str) -> Column:
+    """Whether two documents can be similar enough, by the sizes of their bags and of the parts that others share."""
+    return F.least(F.col(f"{a}n_shared"), F.col(f"{b}n_shared")) * (1 + SIMILARITY) >= _needed(a, b)
+
+
+def _groups_may_link(a: str, b: str) -> Column:
+    """The same by group of elements: in none do the bags overlap by more than either shares."""
     most = sum((F.least(F.col(f"{a}shared")[g], F.col(f"{b}shared")[g]) for g in range(1, ELEMENT_GROUPS)), F.least(F.col(f"{a}shared")[0], F.col(f"{b}shared")[0]))
+    return most * (1 + SIMILARITY) >= _needed(a, b)
+
+
+def _may_link(a: str, b: str) -> Column:
+    return _sizes_may_link(a, b) & _groups_may_link(a, b)
+
+
+def _needed(a: str, b: str) -> Column:
     # Bags are counted in whole elements, so the slack only keeps rounding from refusing pairs of exactly SIMILARITY.
-    needed = SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}size")) - 1e-6
-    in_all = F.least(F.col(f"{a}n_shared"), F.col(f"{b}n_shared"))  # cheap to test, so it comes first
-    return (in_all * (1 + SIMILARITY) >= needed) & (most * (1 + SIMILARITY) >= needed)
+    return SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}size")) - 1e-6
+
+
+def _renamed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.toDF(*[prefix + c for c in df.columns])
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -184,19 +206,26 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         members = placed.join(mixed.select("band"), "band", "left_semi")
         if not turn:
             wanted = bags.join(members.select("node").distinct(), "node", "left_semi")
-            members = members.select("band", "node", "component").join(_shared_elements(wanted), "node")
-        members = checkpointed(members.select("band", "node", "component", "size", "n_shared", "shared"))
+            shared = checkpointed(_shared_elements(wanted))
+            members = members.select("band", "node", "component").join(shared.drop("shared"), "node")
+        members = checkpointed(members.select("band", "node", "component", "size", "n_shared"))
         last = across <= PAIRS_PER_MEMBER * n or turn == MOST_TURNS
         if last:
-            others = members.toDF("other_band", "other", "other_component", "other_size", "other_n_shared", "other_shared")
-            pairs = members.join(others, (F.col("band") == F.col("other_band")) & (F.col("component") > F.col("other_component")) & _may_link("", "other_"))
+            # Groups are compared inside the join, so that pairs which cannot link are never made.
+            whole = members.join(shared.select("node", "shared"), "node")
+            across_classes = (F.col("band") == F.col("other_band")) & (F.col("component") > F.col("other_component"))
+            pairs = whole.join(_renamed(whole, "other_"), across_classes & _may_link("", "other_"))
+            pairs = pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
         else:
             # The document with the fewest changes of its own links to most of the others.
             rank = F.col("n_shared") / F.col("size") + F.lit(turn * 0.02) * F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
-            chosen = members.groupBy("band").agg(F.max_by(F.struct("node", "component", "size", "n_shared", "shared"), F.struct(rank, "node")).alias("c"))
-            chosen = chosen.select("band", *[F.col(f"c.{c}").alias(o) for c, o in (("node", "other"), ("component", "other_component"), ("size", "other_size"), ("n_shared", "other_n_shared"), ("shared", "other_shared"))])
-            pairs = members.join(chosen, "band").filter((F.col("component") != F.col("other_component")) & _may_link("", "other_"))
-        links = links.unionByName(_linked(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct(), bags))
+            chosen = members.groupBy("band").agg(F.max_by(F.struct("node", "component", "size", "n_shared"), F.struct(rank, "node")).alias("c"))
+            pairs = members.join(_renamed(chosen.select("band", "c.*"), "other_"), F.col("band") == F.col("other_band"))
+            pairs = pairs.filter((F.col("component") != F.col("other_component")) & _sizes_may_link("", "other_"))
+            pairs = pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
+            both = pairs.join(_renamed(shared, "a_"), F.col("a") == F.col("a_node")).join(_renamed(shared, "b_"), F.col("b") == F.col("b_node"))
+            pairs = both.filter(_groups_may_link("a_", "b_")).select("a", "b")
+        links = links.unionByName(_linked(pairs, bags))
         found = components(links)
         if last:
             break
