@@ -13,6 +13,7 @@ labels.  Labels that are null play no part, and the lowest of repeated ones coun
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,15 +163,23 @@ def fit_labels(stats: DataFrame, labels: DataFrame) -> RuleModel:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score well, with all their columns."""
+    """The documents that score well, with all their columns.
+
+    All of them, with a warning, if the labels of these documents cannot tell good from
+    bad: when there are none, for instance, or only labels of one kind.
+    """
+    model = fit_labels(statistics(docs.join(F.broadcast(_sampled(labels, docs)), "doc_id", "left_semi")), labels)
+    if not model.rules:
+        warnings.warn("the labels do not tell good documents from bad ones; all are kept", stacklevel=2)
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
-    model = fit_labels(statistics(docs.join(F.broadcast(_sampled(labels)), "doc_id", "left_semi")), labels)
     return statistics(rows, "row").filter(model.score() >= GOOD_SCORE).select("doc_id.*")
 
 
-def _sampled(labels: DataFrame) -> DataFrame:
-    """Ids of a bounded sample of the labels."""
-    return labels.filter("quality IS NOT NULL").select("doc_id").filter(~held_out()).distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
+def _sampled(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ids of a bounded sample of the labels that ``docs`` has documents for."""
+    usable = labels.filter("quality IS NOT NULL").select("doc_id").filter(~held_out()).distinct()
+    return usable.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
