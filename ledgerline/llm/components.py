@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import checkpointed
 
 
-def _star(links: DataFrame, large: bool) -> DataFrame:
+#: Links for each task; links that have become few would otherwise be spread over as many tasks, and files, as the corpus.
+TASK_LINKS = 250_000
+
+
+def _star(links: DataFrame, large: bool, tasks: int) -> DataFrame:
     """Moves links of each node to its smallest neighbour: those of larger neighbours, or those of smaller ones."""
     if large:
         both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -20,7 +24,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
         moved = joined.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     else:
         moved = joined.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
-    return moved.filter("a <> b").distinct()
+    return moved.filter("a <> b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns a and b.  Links are moved to ever smaller nodes
     until every component is a star, in a number of steps that grows with the
-    logarithm of its size; no node's links are gathered in one place.
+    logarithm of its size.
     """
     links = checkpointed(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
@@ -37,4 +41,5 @@ def components(links: DataFrame) -> DataFrame:
         if found == state or not found[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(links.select(F.col("b"), F.col("b").alias("c")).distinct().toDF("node", "component"))
         state = found
-        links = checkpointed(_star(_star(links, True), False))
+        tasks = found[0] // TASK_LINKS + 1
+        links = checkpointed(_star(_star(links.coalesce(tasks), True, tasks), False, tasks))
