@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local session without one gets a new temporary folder."""
@@ -21,7 +23,16 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and reads it back from the session's checkpoint folder.
 
-    Lost executors then cost a re-read at most.
+    Lost executors then cost a re-read at most.  The shuffle files of the
+    computation are deleted as soon as it is done, not when the driver next
+    collects garbage, so a long job needs disk for one step at a time.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        # The setting counts when a plan is made, so the plan is made anew here.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
