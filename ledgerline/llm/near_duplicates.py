@@ -183,16 +183,24 @@ def _renamed(df: DataFrame, prefix: str) -> DataFrame:
     return df.toDF(*[prefix + c for c in df.columns])
 
 
+def _led(banded: DataFrame) -> DataFrame:
+    """The members of bands with more than one text, each with the first text of its band."""
+    leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader <> last")
+    return banded.join(leaders.select("band", "leader"), "band")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """The texts that have a near-duplicate, as node and component; other texts are missing."""
     texts = docs.select(text_node().alias("node"), F.col("text").cast("string").alias("text"))
     signed = checkpointed(texts.mapInArrow(_signed, "node long, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands")))
     banded = signed.select("node", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader <> last")
-    members = checkpointed(banded.join(leaders.select("band", "leader"), "band"))
     # Only candidates need their bags, and all copies of a text have one.
-    candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
+    candidates = texts.join(_led(banded).select("node").distinct(), "node", "left_semi")
     bags = checkpointed(candidates.mapInArrow(_bagged, "node long, bag array<int>").groupBy("node").agg(F.first("bag").alias("bag")))
+    shared = checkpointed(_shared_elements(bags))
+    # A text links to none if too little of it stands in any other, whatever bands they share.
+    able = shared.filter(F.col("n_shared") >= SIMILARITY * F.col("size") - 1e-6).select("node", "size", "n_shared")
+    members = checkpointed(_led(banded.join(able, "node")))
     links = _linked(members.filter("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), bags)
     found = components(links)
     for turn in range(MOST_TURNS + 1):
@@ -204,10 +212,6 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             break
         # Bands without documents of different classes are done.
         members = placed.join(mixed.select("band"), "band", "left_semi")
-        if not turn:
-            wanted = bags.join(members.select("node").distinct(), "node", "left_semi")
-            shared = checkpointed(_shared_elements(wanted))
-            members = members.select("band", "node", "component").join(shared.drop("shared"), "node")
         members = checkpointed(members.select("band", "node", "component", "size", "n_shared"))
         last = across <= PAIRS_PER_MEMBER * n or turn == MOST_TURNS
         if last:
