@@ -9,8 +9,8 @@ Two documents agree in a register with a probability equal to their similarity.
 Registers are cut into bands, and documents that agree in a whole band are
 candidates.  Candidates are compared with the first document of their band by
 exact overlap of the bags, so a group of n copies costs n comparisons.  Bands that
-then still hold documents of different classes are compared with other members that
-are likely to link many, until few comparisons are left; those are all made.  So no link
+then still hold documents of different classes are compared with a few other members
+that are likely to link many.  All comparisons that are left after that are made.  So no link
 that could join two classes is left out, and no group is compared pair by pair.
 
 Equal texts are one text throughout.  Texts under five words are one shingle.
@@ -40,7 +40,9 @@ ELEMENT_GROUPS = 32
 
 #: All comparisons across the classes of a band are made once there are this few for each of its documents.
 PAIRS_PER_MEMBER = 4
-MOST_TURNS = 4
+
+#: Documents of each band that its others are compared with before that.
+CHOSEN = 4
 
 #: Points drawn in one step, for all shingles together and for each.
 POINTS_AT_ONCE, MOST_POINTS = 1 << 15, 512
@@ -203,7 +205,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     members = checkpointed(_led(banded.join(able, "node")))
     links = _linked(members.filter("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), bags)
     found = components(links)
-    for turn in range(MOST_TURNS + 1):
+    for chosen_done in (False, True):
         placed = members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = placed.groupBy("band", "component").count().groupBy("band").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("n_same"))
         mixed = checkpointed(mixed.withColumn("n_across", (F.col("n") * F.col("n") - F.col("n_same")) / 2).filter("n_across > 0"))
@@ -213,7 +215,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         # Bands without documents of different classes are done.
         members = placed.join(mixed.select("band"), "band", "left_semi")
         members = checkpointed(members.select("band", "node", "component", "size", "n_shared"))
-        last = across <= PAIRS_PER_MEMBER * n or turn == MOST_TURNS
+        last = across <= PAIRS_PER_MEMBER * n or chosen_done
         if last:
             # Groups are compared inside the join, so that pairs which cannot link are never made.
             whole = members.join(shared.select("node", "shared"), "node")
@@ -221,10 +223,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             pairs = whole.join(_renamed(whole, "other_"), across_classes & _may_link("", "other_"))
             pairs = pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
         else:
-            # The document with the fewest changes of its own links to most of the others.
-            rank = F.col("n_shared") / F.col("size") + F.lit(turn * 0.02) * F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
-            chosen = members.groupBy("band").agg(F.max_by(F.struct("node", "component", "size", "n_shared"), F.struct(rank, "node")).alias("c"))
-            pairs = members.join(_renamed(chosen.select("band", "c.*"), "other_"), F.col("band") == F.col("other_band"))
+            # Documents with few changes of their own link to most of the others.
+            rank = [F.col("n_shared") / F.col("size") + F.lit(i * 0.02) * F.pmod(F.xxhash64("node", F.lit(i)), F.lit(1000)) / 1000 for i in range(CHOSEN)]
+            best = [F.max_by(F.struct("node", "component", "size", "n_shared"), F.struct(r, "node")) for r in rank]
+            chosen = members.groupBy("band").agg(F.array_distinct(F.array(*best)).alias("chosen")).select("band", F.inline("chosen"))
+            pairs = members.join(_renamed(chosen, "other_"), F.col("band") == F.col("other_band"))
             pairs = pairs.filter((F.col("component") != F.col("other_component")) & _sizes_may_link("", "other_"))
             pairs = pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
             both = pairs.join(_renamed(shared, "a_"), F.col("a") == F.col("a_node")).join(_renamed(shared, "b_"), F.col("b") == F.col("b_node"))
