@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
-#: Rows that rule out most sets of columns before the whole table is asked, and sets checked in one pass over it.
+#: Rows that rule out most sets of columns before the whole table is asked.
 SAMPLE_ROWS = 10_000
-SETS_AT_ONCE = 40
+#: Of the values that a set takes in the whole table, one in so many is checked before all are.
+SHARE = 64
+#: Sets checked in one pass over part of the values, and over all of them.
+SETS_AT_ONCE, WHOLE_SETS_AT_ONCE = 40, 10
+#: Pairs of rows looked up for each set that does not identify rows.
+PAIRS = 32
 
 
 def _quoted(name: str) -> Column:
@@ -24,15 +29,36 @@ def _codes(value: Column) -> list[Column]:
     return [F.xxhash64(F.lit(seed), value.isNull(), value) for seed in (0, 1)]
 
 
-def _disagreements(rows: DataFrame, sets: list[frozenset[int]], n_columns: int) -> list[tuple[int, frozenset[int]]]:
-    """For each set that does not identify rows, its number and columns that tell apart two rows equal in the set."""
-    codes = F.col("codes")
-    shown = [F.struct(F.lit(i).alias("set"), F.array(*[codes[c] for c in sorted(s)]).cast("array<struct<a:bigint,b:bigint>>").alias("shown"))
+def _coded(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row as codes ``a0``, ``b0``, ``a1`` ... of its columns and ``row``, a hash of them all."""
+    codes = [c.alias(f"{n}{i}") for i, name in enumerate(columns) for c, n in zip(_codes(_quoted(name)), "ab")]
+    return table.select(*codes).withColumn("row", F.xxhash64(*[f"a{i}" for i in range(len(columns))]))
+
+
+def _equal_rows(rows: DataFrame, sets: list[frozenset[int]], share: int) -> DataFrame:
+    """Two different rows, by their hashes, for each set's number and each of its values that such rows share.
+
+    Only one in ``share`` of a set's values is checked, with all rows that have it.
+    A row is shuffled once for each set, as hashes of the set's values and of the row.
+    """
+    shown = [F.struct(F.lit(i).alias("set"), *[F.xxhash64(F.lit(i), *[F.col(f"{n}{c}") for c in sorted(s)]).alias(n) for n in "ab"], "row")
              for i, s in enumerate(sets)]
-    pairs = rows.select("codes", F.inline(F.array(*shown))).groupBy("set", "shown").agg(F.min("codes").alias("a"), F.max("codes").alias("b"))
+    values = rows.select(F.inline(F.array(*shown))).where(F.pmod("a", F.lit(share)) == 0)
+    return values.groupBy("set", "a", "b").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low <> high")
+
+
+def _disagreements(rows: DataFrame, sets: list[frozenset[int]], n_columns: int, share: int) -> list[tuple[int, frozenset[int]]]:
+    """For each set found not to identify rows, its number and columns that tell apart two rows equal in the set."""
+    pairs = _equal_rows(rows, sets, share)
+    some = pairs.groupBy("set", F.pmod("b", F.lit(PAIRS)).alias("pair")).agg(F.min(F.struct("low", "high")).alias("rows")).collect()
+    if not some:
+        return []
+    wanted = rows.sparkSession.createDataFrame([(r["set"], r["pair"], row) for r in some for row in r["rows"]], "set int, pair bigint, row bigint")
+    codes = rows.select("row", F.array(*[f"a{c}" for c in range(n_columns)]).alias("codes"))
+    both = codes.join(F.broadcast(wanted), "row").groupBy("set", "pair").agg(F.min("codes").alias("a"), F.max("codes").alias("b"))
     differing = F.filter(F.array(*[F.when(F.col("a")[c] != F.col("b")[c], c) for c in range(n_columns)]), lambda c: c.isNotNull())
     # Few differences say most; one pair for each number of them keeps the answer small.
-    found = pairs.where("a <> b").select("set", differing.alias("differing")).groupBy("set", F.size("differing")).agg(F.min("differing").alias("differing"))
+    found = both.select("set", differing.alias("differing")).groupBy("set", F.size("differing")).agg(F.min("differing").alias("differing"))
     return [(r["set"], frozenset(r["differing"])) for r in found.collect()]
 
 
@@ -48,19 +74,24 @@ def candidate_keys(table: DataFrame, columns: list[str]) -> list[tuple[str, ...]
 
     Rows equal in all ``columns`` count as one, and NULL equals NULL.  Each pair
     of rows that agrees in a set rules out all sets without a column in which the
-    pair differs.  So only the smallest sets not yet ruled out are checked against
-    the table, and only such pairs' column numbers reach the driver.
+    pair differs.  So only the smallest sets not yet ruled out are checked: against
+    a few rows, then against all rows with some of the set's values, and those that
+    pass against the whole table.  Only such pairs' column numbers reach the driver.
     """
-    rows = table.select(F.array(*[F.struct(*[c.alias(n) for c, n in zip(_codes(_quoted(name)), "ab")]) for name in columns]).alias("codes")).persist()
+    rows = _coded(table, columns)
+    sample = rows.limit(SAMPLE_ROWS).persist()
+    checks = [(sample, 1, SETS_AT_ONCE), (rows, SHARE, SETS_AT_ONCE), (rows, 1, WHOLE_SETS_AT_ONCE)]
+    passed: list[set[frozenset[int]]] = [set() for _ in checks]
     sets = {frozenset()}
-    for part in (rows.limit(SAMPLE_ROWS), rows):
-        right: set[frozenset[int]] = set()
-        while unsure := sorted(sets - right, key=lambda s: (len(s), sorted(s)))[:SETS_AT_ONCE]:
-            found = _disagreements(part, unsure, len(columns))
-            right |= {s for i, s in enumerate(unsure) if i not in {n for n, _ in found}}
-            for differing in {d for _, d in found}:
-                sets = _also_told_apart(sets, differing)
-    rows.unpersist()
+    while open_checks := [i for i, done in enumerate(passed) if sets - done]:
+        check = open_checks[0]
+        part, share, at_once = checks[check]
+        unsure = sorted(sets - passed[check], key=lambda s: (len(s), sorted(s)))[:at_once]
+        found = _disagreements(part, unsure, len(columns), share)
+        passed[check] |= {s for i, s in enumerate(unsure) if i not in {n for n, _ in found}}
+        for differing in {d for _, d in found}:
+            sets = _also_told_apart(sets, differing)
+    sample.unpersist()
     return sorted(tuple(sorted(columns[c] for c in s)) for s in sets if s)
 
 

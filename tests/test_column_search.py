@@ -2,7 +2,10 @@
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from ledgerline.jobs import insight_jobs
+from ledgerline.operators import column_search
 from ledgerline.operators.column_search import candidate_keys, references
 from ledgerline.spec import AUDIT_NAMES
 
@@ -71,3 +74,18 @@ def test_references_by_value_and_exact_text(spark):
     assert got == _references_by_trial(tables)
     assert ("child", "id", "parent", "id", 1, 2) in got and ("child", "code", "parent", "code", 1, 2) in got
     assert not any(r[1] in ("digits", "empty") for r in got)
+
+
+def test_rows_past_the_first_ones_rule_out_keys(spark):
+    n = 2 * column_search.SAMPLE_ROWS
+    table = spark.range(0, n, 1, 1).selectExpr("id", f"if(id = {n - 1}, 0, id) AS nearly", "id % 6 AS day", "id % 5 AS kind")
+    rows = table.collect()
+    assert candidate_keys(table, table.columns) == _keys_by_trial(rows, table.columns) == [("day", "nearly"), ("id",), ("kind", "nearly")]
+
+
+def test_a_row_is_shuffled_as_a_few_numbers_however_wide_it_is(spark):
+    columns = [f"c{i}" for i in range(30)]
+    table = spark.range(100).select(*[F.concat(F.lit("text "), F.col("id") % (i + 2)).alias(c) for i, c in enumerate(columns)])
+    pairs = column_search._equal_rows(column_search._coded(table, columns), [frozenset({0}), frozenset({1, 29})], 1)
+    assert [t for _, t in pairs.dtypes] == ["int", "bigint", "bigint", "bigint", "bigint"]
+    assert {(r["set"]) for r in pairs.collect()} == {0, 1}
