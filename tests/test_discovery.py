@@ -82,3 +82,12 @@ def test_empty_message_key_is_an_error(spark):
     )
     with pytest.raises(Exception):
         D.discover_primary_key(landing).collect()
+
+
+def test_names_and_types_of_fields_parse_each_text_once(spark):
+    landing = _landing(spark, ['{"a":1,"b":null,"__op":"u"}', '{"A":2}', "", None, "[1]"])
+    names, types = D.field_names(landing), D.infer_types(payload_fields(landing, only=["b", "A"]))
+    assert {r["field"] for r in names.collect()} == {"a", "b", "A"}
+    assert {(r["column_name"], r["data_type"]) for r in types.collect()} == {("b", "string"), ("A", "bigint")}
+    for df in (names, types, D.field_types(landing)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(record_content") == 1
