@@ -51,3 +51,7 @@ def test_broadcast_and_shuffle_merges_agree(spark, data_root, folder):
         shuffled = merge_compacted(compacted, zone.target(table), plan, merge_views.AS_OF)
         broadcast = merge_compacted(compacted, zone.target(table), plan, merge_views.AS_OF, broadcast_batch=True)
         assert rows_of(shuffled.collect()) == rows_of(broadcast.collect())
+        marked = merge_compacted(compacted, zone.target(table), plan, merge_views.AS_OF, changes=landing.count())
+        assert rows_of(shuffled.collect()) == rows_of(marked.collect())
+        joins = [line for line in marked._jdf.queryExecution().sparkPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+        assert joins and all("_word" in line for line in joins), "a batch itself is not broadcast, only marks of its keys"
